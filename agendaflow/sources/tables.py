@@ -9,7 +9,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 _APPOINTMENT_COLUMNS = (
     "patient_name string, landline string, mobile string, appointment_ts timestamp_ntz, "
@@ -50,7 +58,18 @@ _DDL = {
     ),
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}
+_TYPES = {"bigint": LongType(), "string": StringType(), "boolean": BooleanType(),
+          "timestamp": TimestampType(), "timestamp_ntz": TimestampNTZType()}
+
+
+def _schema(ddl: str) -> StructType:
+    # Column lists above are plain "name type" pairs; building the StructType
+    # here keeps the module importable on executors without a Spark context.
+    fields = [part.strip().split() for part in ddl.split(",")]
+    return StructType([StructField(name, _TYPES[kind]) for name, kind in fields])
+
+
+SCHEMAS: dict[str, StructType] = {name: _schema(ddl) for name, ddl in _DDL.items()}
 
 APPOINTMENT_COLUMNS = SCHEMAS["appointments"].fieldNames()
 OUTBOX_COLUMNS = SCHEMAS["outbox"].fieldNames()
