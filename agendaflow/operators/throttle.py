@@ -41,11 +41,15 @@ _OUT = T.StructType([
 ])
 
 
-def _chain(t: np.ndarray, start: int, gap_us: int) -> list[int]:
-    """Positions kept when the chain enters at ``start`` (``t`` sorted)."""
-    nxt = np.searchsorted(t, t + gap_us, side="right")
+def _next_positions(t: np.ndarray, gap_us: int) -> np.ndarray:
+    """For each position of sorted times ``t``, the first position more than ``gap`` later."""
+    return np.searchsorted(t, t + gap_us, side="right")
+
+
+def _chain(nxt: np.ndarray, start: int) -> list[int]:
+    """Positions kept when the chain enters at ``start``."""
     kept, i = [], start
-    while i < len(t):
+    while i < len(nxt):
         kept.append(i)
         i = int(nxt[i])
     return kept
@@ -67,11 +71,18 @@ def throttle(notices: DataFrame, gap: datetime.timedelta = DEFAULT_GAP,
         chunk = int(pdf["chunk"].iloc[0])
         head_end = chunk * chunk_us + gap_us
         n_head = int(np.searchsorted(t, head_end, side="right"))
-        candidates = range(min(n_head + 1, len(t)))
+        nxt = _next_positions(t, gap_us)
+        ids = pdf["notice_id"].to_numpy()
         out = []
-        for e in candidates:
-            kept = _chain(t, e, gap_us)
-            out.append((int(t[e]), int(pdf["notice_id"].iloc[e]), int(t[kept[-1]])))
+        last_of: dict[int, int] = {}
+        for e in range(min(n_head + 1, len(t)) - 1, -1, -1):
+            # Chains of later candidates are already known; reuse them once they meet.
+            i = e
+            while int(nxt[i]) < len(t) and int(nxt[i]) not in last_of:
+                i = int(nxt[i])
+            last = last_of[int(nxt[i])] if int(nxt[i]) < len(t) else i
+            last_of[e] = last
+            out.append((int(t[e]), int(ids[e]), int(t[last])))
         res = pd.DataFrame(out, columns=["entry_t", "entry_id", "last_t"])
         res.insert(0, "chunk", chunk)
         res.insert(0, "kind", pdf["kind"].iloc[0])
@@ -102,7 +113,7 @@ def throttle(notices: DataFrame, gap: datetime.timedelta = DEFAULT_GAP,
         pdf = pdf.sort_values(["_t", "notice_id"]).reset_index(drop=True)
         t = pdf["_t"].to_numpy(dtype="int64")
         starts = pdf.index[pdf["_entry"].fillna(False).astype(bool)].tolist()
-        kept = _chain(t, starts[0], gap_us) if starts else []
+        kept = _chain(_next_positions(t, gap_us), starts[0]) if starts else []
         k = pdf.iloc[kept]
         return pd.DataFrame({"notice_id": k["notice_id"], "tenant_id": k["tenant_id"],
                              "kind": k["kind"], "ts": k["ts"]})
