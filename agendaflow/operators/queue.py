@@ -37,11 +37,18 @@ def as_of_literal(as_of) -> Column:
 
 
 def distinct_outbox(outbox: DataFrame) -> DataFrame:
-    """Outbox rows with an appointment, exact copies once, partitioned by appointment."""
+    """Outbox rows with an appointment, exact copies once, partitioned by appointment.
+
+    Rows sharing (tenant, message) are copies of one queue row, so the copies
+    are dropped by key. Keying on (tenant, appointment, message) keeps the
+    hash partitioning on (tenant, appointment) that the join and the
+    reminder window reuse, and lets the scan read only the columns a job
+    needs.
+    """
     return (
         outbox.filter(F.col("appointment_id").isNotNull())
         .repartition(*KEY)
-        .distinct()
+        .dropDuplicates([*KEY, "message_id"])
     )
 
 

@@ -1,7 +1,7 @@
 """Rate limiting of gate notices: keep a notice only when it comes more than a gap after the last kept one.
 
 Whether a notice is kept depends on the last kept notice of its key, a
-chain that no window function expresses. The chain is cut into day-long
+chain that no window function expresses. The chain is cut into week-long
 chunks processed in parallel. Within a chunk, the kept notices depend only
 on the chunk's entry: the first notice more than ``gap`` after the last
 notice kept before the chunk. That entry is either one of the notices in
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 KEY = ["tenant_id", "kind"]
 DEFAULT_GAP = datetime.timedelta(hours=1)
-CHUNK_SECONDS = 86400
+CHUNK_SECONDS = 7 * 86400
 
 _SUMMARY = T.StructType([
     T.StructField("tenant_id", T.LongType()), T.StructField("kind", T.StringType()),
