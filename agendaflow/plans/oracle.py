@@ -125,7 +125,47 @@ FROM per JOIN w ON per.tenant_id = w.tenant_id AND per.appointment_id = w.appoin
 WHERE days >= 2
 """
 
+# Appointments (single distinct view row) due on the default run day or the
+# next one that have no outbox row at all.
+UNNOTIFIED_LATE_BOOKINGS_SQL = "WITH " + _PHONE_CTE.strip() + """,
+v AS (SELECT DISTINCT * FROM p WHERE appointment_id IS NOT NULL),
+single AS (SELECT * FROM v WHERE (tenant_id, appointment_id) IN (
+             SELECT tenant_id, appointment_id FROM v GROUP BY 1, 2 HAVING count(*) = 1))
+SELECT tenant_id, appointment_id, appointment_ts, time_text, patient_id,
+       length(phone) >= 10 AS reachable
+FROM single s
+WHERE CAST(appointment_ts AS DATE) BETWEEN DATE '2026-04-15' AND DATE '2026-04-16'
+  AND NOT EXISTS (SELECT 1 FROM outbox o
+                  WHERE o.tenant_id = s.tenant_id AND o.appointment_id = s.appointment_id)
+"""
+
+# Due appointments whose newest reminder candidate has a short phone while an
+# older candidate has a usable one.
+HIDDEN_REMINDERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM outbox WHERE appointment_id IS NOT NULL),
+reminded AS (
+  SELECT DISTINCT tenant_id, appointment_id FROM o
+  WHERE upper(rtrim(coalesce(reminded_flag, 'N'))) = 'S'),
+cand AS (
+  SELECT o.*, coalesce(length(rtrim(phone)) >= 10, false) AS usable FROM o
+  WHERE NOT has_error AND upper(rtrim(coalesce(reminded_flag, 'N'))) <> 'S'
+    AND NOT EXISTS (SELECT 1 FROM reminded r
+                    WHERE r.tenant_id = o.tenant_id AND r.appointment_id = o.appointment_id)),
+per AS (
+  SELECT tenant_id, appointment_id, max(message_id) AS latest_message_id,
+         arg_max(usable, message_id) AS latest_usable,
+         max(message_id) FILTER (WHERE usable) AS hidden_message_id
+  FROM cand GROUP BY 1, 2)
+SELECT tenant_id, appointment_id, latest_message_id, hidden_message_id FROM per
+WHERE NOT latest_usable AND hidden_message_id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM appointments a
+              WHERE a.tenant_id = per.tenant_id AND a.appointment_id = per.appointment_id
+                AND CAST(a.appointment_ts AS DATE) BETWEEN DATE '2026-04-15' AND DATE '2026-04-16')
+"""
+
 ORACLE_SQL = {
+    "unnotified_late_bookings": UNNOTIFIED_LATE_BOOKINGS_SQL,
+    "hidden_reminders": HIDDEN_REMINDERS_SQL,
     "latest_reminder_candidates": LATEST_REMINDER_CANDIDATES_SQL,
     "orphan_messages": ORPHAN_MESSAGES_SQL,
     "duplicate_welcome_rows": DUPLICATE_WELCOME_ROWS_SQL,
