@@ -163,7 +163,28 @@ WHERE NOT latest_usable AND hidden_message_id IS NOT NULL
                 AND CAST(a.appointment_ts AS DATE) BETWEEN DATE '2026-04-15' AND DATE '2026-04-16')
 """
 
+# Appointment snapshot: appointments with exactly one distinct view row.
+INGEST_APPOINTMENTS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM appointments WHERE appointment_id IS NOT NULL)
+SELECT * FROM v WHERE (tenant_id, appointment_id) IN (
+  SELECT tenant_id, appointment_id FROM v GROUP BY 1, 2 HAVING count(*) = 1)
+"""
+
+# Queue snapshot: messages with one distinct row, flags upper-cased without
+# trailing spaces and the message type without trailing spaces.
+INGEST_OUTBOX_SQL = """
+WITH d AS (SELECT DISTINCT * FROM outbox)
+SELECT tenant_id, message_id, appointment_id, rtrim(message_type) AS message_type,
+       upper(rtrim(sent_flag)) AS sent_flag, upper(rtrim(reminded_flag)) AS reminded_flag,
+       has_error, phone, queued_name, queued_at, company_id, patient_id, visit_id,
+       professional, procedure_name
+FROM d WHERE (tenant_id, message_id) IN (
+  SELECT tenant_id, message_id FROM d GROUP BY 1, 2 HAVING count(*) = 1)
+"""
+
 ORACLE_SQL = {
+    "ingest_appointments": INGEST_APPOINTMENTS_SQL,
+    "ingest_outbox": INGEST_OUTBOX_SQL,
     "unnotified_late_bookings": UNNOTIFIED_LATE_BOOKINGS_SQL,
     "hidden_reminders": HIDDEN_REMINDERS_SQL,
     "latest_reminder_candidates": LATEST_REMINDER_CANDIDATES_SQL,
