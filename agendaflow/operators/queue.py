@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from agendaflow.functions import flags as FL
 from agendaflow.functions import text as TX
-from agendaflow.operators.ranking import top_n
+from agendaflow.operators.ranking import id_block, top_n
 from agendaflow.operators.settings import attach_settings
 
 KEY = ["tenant_id", "appointment_id"]
@@ -190,6 +190,10 @@ def _batch_order() -> list[Column]:
             F.col("view_row").asc()]
 
 
+def _batch_buckets() -> list[Column]:
+    return [F.col("v_appointment_ts"), id_block("message_id")]
+
+
 def welcome_rows(q: DataFrame) -> DataFrame:
     """Rows due as welcomes (booking notices), test cohort applied."""
     return q.filter(F.col("welcome_due") & F.col("cohort_either"))
@@ -221,12 +225,12 @@ def reminder_columns() -> list:
 
 def welcome_batch(q: DataFrame, n: int | None = 20) -> DataFrame:
     """Next ``n`` welcomes per tenant by appointment time, then message id."""
-    return top_n(welcome_rows(q), ["tenant_id"], _batch_order(), n)
+    return top_n(welcome_rows(q), ["tenant_id"], _batch_order(), n, buckets=_batch_buckets())
 
 
 def reminder_batch(q: DataFrame, n: int | None = 20) -> DataFrame:
     """Next ``n`` reminders per tenant by appointment time, then message id."""
-    return top_n(reminder_rows(q), ["tenant_id"], _batch_order(), n)
+    return top_n(reminder_rows(q), ["tenant_id"], _batch_order(), n, buckets=_batch_buckets())
 
 
 def classified_rows(q: DataFrame) -> DataFrame:
@@ -240,7 +244,8 @@ def pending_queue(q: DataFrame, n: int | None = 100) -> DataFrame:
     rows = classified_rows(q).filter(F.col("queue_class") != NOT_DUE)
     order = [F.col("v_appointment_ts").asc(), F.col("v_time_text").asc_nulls_first(),
              F.col("message_id").asc(), F.col("view_row").asc()]
-    return top_n(rows, ["tenant_id"], order, n)
+    buckets = [F.col("v_appointment_ts"), F.col("v_time_text"), id_block("message_id")]
+    return top_n(rows, ["tenant_id"], order, n, buckets=buckets)
 
 
 def pending_columns() -> list:

@@ -1,11 +1,12 @@
-"""Per-tenant positions: top-n with a partial limit, or an exact rank of every row.
+"""Per-key positions: top-n with a partial limit, or an exact rank of every row.
 
-With a row limit, ``row_number() <= n`` over a tenant window lets Spark put a
+With a row limit, ``row_number() <= n`` over a key's window lets Spark put a
 partial group limit before the shuffle, so each map task sends at most ``n``
-rows per tenant. Without a limit, a window over a whole tenant would pull the
-tenant (possibly a third of all rows) into one task; instead the rows are
-range-partitioned on the full sort key, positions are counted per partition
-and offset by the counts of the earlier partitions.
+rows per key. Without a limit, a window over a whole key would pull the key
+(possibly a third of all rows) into one task. Instead the rows are numbered
+within buckets that follow the order, and each bucket starts after the rows
+of the buckets before it. Buckets are values of the data itself, so both
+halves of the computation always agree on them.
 """
 
 from __future__ import annotations
@@ -15,18 +16,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows of one bucket when identity values are dense; a bucket is sorted by one task.
+BLOCK = 100_000
+
 
 def top_n(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[Column],
           n: int | None, rank_col: str = "rank", limit_col: Column | None = None,
-          max_limit: int | None = None) -> DataFrame:
+          max_limit: int | None = None, buckets: Sequence[Column] = ()) -> DataFrame:
     """Adds ``rank_col`` (1-based position per partition key) and keeps the first ``n``.
 
-    ``n=None`` ranks every row. ``limit_col`` gives a per-row limit (for
-    example a per-tenant setting); ``max_limit`` is its literal upper bound,
-    which keeps the partial limit before the shuffle.
+    ``n=None`` ranks every row through ``buckets``, see :func:`rank_all`.
+    ``limit_col`` gives a per-row limit (for example a per-tenant setting);
+    ``max_limit`` is its literal upper bound, which keeps the partial limit
+    before the shuffle.
     """
     if n is None and limit_col is None:
-        return rank_all(df, partition_cols, order_cols, rank_col)
+        return rank_all(df, partition_cols, order_cols, buckets, rank_col).withColumn(
+            rank_col, F.col(rank_col).cast("int"))
     w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
     ranked = df.withColumn(rank_col, F.row_number().over(w))
     bound = n if n is not None else max_limit
@@ -37,28 +43,31 @@ def top_n(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[Col
     return ranked
 
 
+def id_block(name: str, size: int = BLOCK) -> Column:
+    """Bucket of an identity column: ``size`` consecutive values."""
+    return F.floor(F.col(name) / F.lit(size))
+
+
 def rank_all(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[Column],
-             rank_col: str = "rank") -> DataFrame:
+             buckets: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Exact 1-based position of every row within its partition key, without a per-key task.
 
-    The sort key should be total (ties only between identical rows), so the
-    positions do not depend on the order in which shuffle blocks arrive.
+    ``buckets`` must not decrease along ``order_cols`` (NULLs first): the day
+    before the time, a block of ids before the id. Together they should hold
+    no more rows than one task can sort; counts per bucket are all that is
+    summed per key. The order should be total (ties only between identical
+    rows), so positions do not depend on the order in which rows arrive.
     """
-    keys = [F.col(c) for c in partition_cols] + list(order_cols)
-    tagged = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    counts = tagged.groupBy("_pid", *partition_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")
-    )
-    before = Window.partitionBy(*partition_cols).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    joined = tagged.join(offsets.drop("_cnt"), ["_pid", *partition_cols])
-    return joined.withColumn(
-        rank_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
-    ).drop("_pid", "_mid", "_first", "_offset")
+    names = [f"_bucket{i}" for i in range(len(buckets))]
+    tagged = df.withColumns(dict(zip(names, buckets, strict=True)))
+    keys = [*partition_cols, *names]
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
+    earlier = Window.partitionBy(*partition_cols).orderBy(
+        *[F.col(c).asc_nulls_first() for c in names]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)],
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    same = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(keys)]
+    ranked = tagged.withColumn("_within", F.row_number().over(within)).join(starts, same)
+    return ranked.withColumn(rank_col, F.col("_start") + F.col("_within")).drop(
+        *names, *[f"_k{i}" for i in range(len(keys))], "_start", "_within")
