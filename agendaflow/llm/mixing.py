@@ -110,6 +110,17 @@ def with_copies(docs: DataFrame, thresholds: DataFrame) -> DataFrame:
         "_source", "_copies", "_threshold")
 
 
+def repeated_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
+                       most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken, with its own columns."""
+    columns = [F.col(f"doc.{c}").alias(c) for c in docs.columns]
+    sizes = written(docs.select("source", word_count().alias("size"), document_hash().alias("hash")))
+    thresholds = source_thresholds(sizes, source_targets(sizes, weights, total_share, most_repeats))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "source", document_hash().alias("hash"))
+    taken = with_copies(whole, thresholds).filter("copies > 0")
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(*columns)
+
+
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
           most_repeats: int = MOST_REPEATS) -> DataFrame:
     """``doc_id``, source, size, and how often each document of ``docs`` is taken."""
