@@ -35,7 +35,7 @@ from agendaflow.operators.ranking import rank_all
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 BETWEEN = "\x01"
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 ENDED = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&|]+)")

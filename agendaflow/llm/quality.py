@@ -93,7 +93,7 @@ class LineField:
 ALL_CONTENT = LineField(np.eye(N_FEATURES)[0], np.zeros((2, 2)))
 
 
-def trained(texts_features: list[np.ndarray], labels: np.ndarray, turns: int = 300, rate: float = 0.1,
+def trained(texts_features: list[np.ndarray], labels: np.ndarray, turns: int = 120, rate: float = 0.2,
             penalty: float = 1e-3) -> LineField:
     """Fits the field by gradient steps on the likelihood of all label sequences."""
     n, longest = len(texts_features), max(map(len, texts_features))

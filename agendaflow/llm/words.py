@@ -7,11 +7,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # Words are runs of anything but ASCII white space; bytes.split() cuts exactly there.
 WORD = r"[^\x20\x09-\x0D]+"
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class WordHashes(dict):
@@ -41,10 +42,10 @@ def texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str,
-                  most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                  most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes`` of text, one row at least."""
     for batch in batches:
-        ends = np.cumsum([len(text) for text in texts(batch.column(column))])
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
