@@ -22,9 +22,13 @@ def reach_estimate(appointments_cfg: DataFrame) -> DataFrame:
     """Estimated distinct reachable dial numbers and exact appointments per tenant and month."""
     rows = with_contact_phone(appointments_cfg).filter("reachable").withColumn(
         "number", PH.dial_number(F.col("phone"), F.col("normalizeBrazilMobileNinthDigit")))
-    return rows.groupBy("tenant_id", F.date_format("appointment_ts", "yyyy-MM").alias("month")).agg(
-        F.approx_count_distinct("number", REACH_RSD).cast("double").alias("numbers"),
-        F.count_distinct("appointment_id").alias("appointments"))
+    rows = rows.select("tenant_id", F.date_format("appointment_ts", "yyyy-MM").alias("month"), "number",
+                       "appointment_id")
+    month = ["tenant_id", "month"]
+    # Apart, so that there is one sketch for each month and not for each appointment.
+    numbers = rows.groupBy(*month).agg(F.approx_count_distinct("number", REACH_RSD).cast("double").alias("numbers"))
+    appointments = rows.groupBy(*month).agg(F.count_distinct("appointment_id").alias("appointments"))
+    return numbers.join(appointments, month)
 
 
 def winning_bookings(bookings: DataFrame) -> DataFrame:
@@ -36,7 +40,8 @@ def winning_bookings(bookings: DataFrame) -> DataFrame:
 
 def booking_lead_quantiles(bookings: DataFrame) -> DataFrame:
     """Approximate quantiles of days booked ahead, per tenant."""
-    won = winning_bookings(bookings)
+    won = winning_bookings(bookings.select(
+        "tenant_id", "appointment_id", "booking_id", "changed_at", "appointment_ts"))
     lead = F.expr("timestampdiff(MICROSECOND, changed_at, appointment_ts)") / F.lit(86_400e6)
     q = F.percentile_approx(lead, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return won.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("versions"), q.alias("_q")).select(

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from agendaflow.functions import flags as FL
 
+CLINIC_ZONE = "America/Sao_Paulo"
 OUTCOME_KEY = ["tenant_id", "message_id", "stage"]
 
 
@@ -31,11 +32,12 @@ def deciding_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def outcome_flags(outcomes: DataFrame) -> DataFrame:
     """Per (tenant, message): the deciding result of each stage (NULL when absent)."""
-    decided = deciding_outcomes(outcomes)
-    return decided.groupBy("tenant_id", "message_id").agg(
-        F.max(F.when(F.col("stage") == "welcome", F.col("ok"))).alias("welcome_ok"),
-        F.max(F.when(F.col("stage") == "reminder", F.col("ok"))).alias("reminder_ok"),
-    )
+    # The latest attempt decides, a failure among ties; payloads need not move for that.
+    last = [F.max(F.when(F.col("stage") == stage, F.struct("sent_at", (~F.col("ok")).alias("failed")))).alias(stage)
+            for stage in ("welcome", "reminder")]
+    return outcomes.groupBy("tenant_id", "message_id").agg(*last).select(
+        "tenant_id", "message_id", (~F.col("welcome.failed")).alias("welcome_ok"),
+        (~F.col("reminder.failed")).alias("reminder_ok"))
 
 
 def apply_outcomes(outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def message_state(sent_flag, reminded_flag, has_error):
 
 def delivered_appointments(outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
     """(tenant, appointment) pairs with a message whose deciding outcome of a stage is ok."""
-    ok_msgs = deciding_outcomes(outcomes).filter("ok").select("tenant_id", "message_id").distinct()
+    ok_msgs = outcome_flags(outcomes).filter("welcome_ok OR reminder_ok").select("tenant_id", "message_id")
     return (
         outbox.filter(F.col("appointment_id").isNotNull())
         .select("tenant_id", "message_id", "appointment_id")
@@ -194,3 +196,30 @@ def dispatch(payloads: DataFrame, make_transport: Callable[[], Transport]) -> Da
 
     return payloads.select("tenant_id", "message_id", "stage", "payload").mapInPandas(
         send, OUTCOME_SCHEMA)
+
+
+def template_usage(outcomes: DataFrame) -> DataFrame:
+    """Messages built and delivered per tenant, local day of the attempt and template name.
+
+    A message counts once for each day and template, whatever its attempts; a
+    payload without a readable template name counts under '-'.
+    """
+    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(CLINIC_ZONE), F.to_utc_timestamp(
+        "sent_at", F.current_timezone()).cast("timestamp_ntz")))
+    name = F.variant_get(F.try_parse_json("payload"), "$.templateData.template.name", "variant")
+    text = F.when(F.schema_of_variant(name) == "STRING", F.variant_get(name, "$", "string"))
+    messages = outcomes.filter(F.col("payload").isNotNull()).groupBy(
+        "tenant_id", day.alias("day"), F.coalesce(F.nullif(text, F.lit("")), F.lit("-")).alias("template"),
+        "message_id", "stage").agg(F.max("ok").alias("ok"))
+    return messages.groupBy("tenant_id", "day", "template").agg(
+        F.count(F.lit(1)).alias("built"), F.count_if("ok").alias("delivered"))
+
+
+def unrecorded_deliveries(outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Messages with a successful attempt whose stage the outbox does not flag as done."""
+    ok = outcomes.filter(F.col("ok") & F.col("stage").isin("welcome", "reminder")).groupBy(*OUTCOME_KEY).agg(
+        F.min("sent_at").alias("delivered_at"))
+    flag = F.when(F.col("stage") == "welcome", F.col("sent_flag")).otherwise(F.col("reminded_flag"))
+    return outbox.join(ok, ["tenant_id", "message_id"]).filter(~flag.eqNullSafe("S")).select(
+        *OUTCOME_KEY, "appointment_id", F.when(F.col("has_error"), "error").otherwise("open").alias("state"),
+        "delivered_at")

@@ -10,6 +10,8 @@ frame costs one shuffle per input table.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ WELCOME, WELCOME_NO_TEMPLATE = "welcome", "welcome_no_template"
 REMINDER, REMINDER_FALLBACK, REMINDER_NO_TEMPLATE = (
     "reminder", "reminder_fallback", "reminder_no_template")
 NOT_DUE = "not_due"
+# First and last day of the appointments that each batch is about, counted from the run's day.
+WELCOME_DAYS, REMINDER_DAYS = (2, None), (0, 1)
 
 
 def as_of_literal(as_of) -> Column:
@@ -36,6 +40,19 @@ def as_of_literal(as_of) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
+def within_days(as_of, first: int, last: int | None) -> Column:
+    """Whether an appointment lies on the ``first`` to ``last`` day after ``as_of``, in literal bounds."""
+    midnight = datetime.datetime.combine(datetime.datetime.fromisoformat(str(as_of)).date(), datetime.time())
+    day = F.col("appointment_ts")
+    after = day >= as_of_literal(midnight + datetime.timedelta(days=first))
+    return after if last is None else after & (day < as_of_literal(midnight + datetime.timedelta(days=last + 1)))
+
+
+def of_company(rows: DataFrame, name: Column, company: str | None) -> DataFrame:
+    """Rows of one company, whatever the case and outer spaces of its name; all rows without one."""
+    return rows if company is None else rows.filter(F.upper(F.trim(name)) == F.upper(F.trim(F.lit(company))))
+
+
 def distinct_outbox(outbox: DataFrame) -> DataFrame:
     """Outbox rows with an appointment, exact copies once, partitioned by appointment.
 
@@ -109,16 +126,20 @@ def company_names(df: DataFrame, appointment_status: DataFrame, companies: DataF
 
 def queue_frame(outbox: DataFrame, appointments: DataFrame, appointment_status: DataFrame,
                 companies: DataFrame, settings: DataFrame, as_of,
-                settings_override: dict | None = None) -> DataFrame:
+                settings_override: dict | None = None,
+                days: tuple[int, int | None] | None = None) -> DataFrame:
     """Every distinct error-free outbox row joined to each distinct row of its appointment.
 
     Carries the tenant settings and the due-state predicates
     ``welcome_due``, ``reminder_due``, ``open_row``, ``start_ok`` and the
     test-cohort tests. ``settings_override`` forces setting values (for
-    example test mode on) for what-if reports.
+    example test mode on) for what-if reports. ``days`` keeps appointments of a
+    first to a last day after ``as_of`` (None: no last day), already in their scan.
     """
     ts = as_of_literal(as_of)
     d = F.to_date(ts)
+    if days:
+        appointments = appointments.filter(within_days(as_of, *days))
     ob = mark_reminder_candidates(distinct_outbox(outbox)).filter(~F.col("has_error"))
     ob = ob.select(*KEY, "message_id", "message_type", "sent_flag", "reminded_flag", "has_error",
                    "phone", "queued_name", "queued_at", "latest_candidate")

@@ -112,7 +112,7 @@ def throttle(notices: DataFrame, gap: datetime.timedelta = DEFAULT_GAP,
     def emit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_t", "notice_id"]).reset_index(drop=True)
         t = pdf["_t"].to_numpy(dtype="int64")
-        starts = pdf.index[pdf["_entry"].fillna(False).astype(bool)].tolist()
+        starts = pdf.index[pdf["_entry"].notna()].tolist()
         kept = _chain(_next_positions(t, gap_us), starts[0]) if starts else []
         k = pdf.iloc[kept]
         return pd.DataFrame({"notice_id": k["notice_id"], "tenant_id": k["tenant_id"],

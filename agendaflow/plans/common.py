@@ -38,9 +38,16 @@ class Run:
         """Typed settings of every tenant with a stored document."""
         return normalize_settings(self.tables.raw_settings)
 
-    def queue(self, settings_override: dict | None = None) -> DataFrame:
+    def replaced(self, **tables: DataFrame) -> Run:
+        """The same run over other versions of some tables."""
+        other = Run(self.spark, self.source_dir, self.as_of)
+        other.tables = TableSource(self.spark, self.source_dir, tables)
+        return other
+
+    def queue(self, settings_override: dict | None = None, days: tuple[int, int | None] | None = None) -> DataFrame:
+        """Queue rows with their appointments; ``days`` limits those to first and last day after the run's."""
         from agendaflow.operators.queue import queue_frame
 
         t = self.tables
         return queue_frame(t.outbox, t.appointments, t.appointment_status, t.companies,
-                           self.settings, self.as_of, settings_override)
+                           self.settings, self.as_of, settings_override, days)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from agendaflow.operators import analytics as AN
 from agendaflow.operators import delivery as D
 from agendaflow.operators import ingest as I
+from agendaflow.operators import payloads as PL
+from agendaflow.operators import producer as P
 from agendaflow.operators import throttle as TH
 from agendaflow.operators.settings import attach_settings
 from agendaflow.plans import messaging_jobs as MJ
 from agendaflow.plans.common import DEFAULT_AS_OF, Run
+from agendaflow.sources.snapshots import written
 
 
 def apply_delivery_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def sync_appointment_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next appointment_status: delivered appointments flagged for opted-in tenants."""
     run = Run(spark, source_dir)
     t = run.tables
-    delivered = D.delivered_appointments(t.outbox.distinct(), t.outcomes)
+    delivered = D.delivered_appointments(t.outbox, t.outcomes)
     enabled = run.settings.filter(F.coalesce(F.col("syncAgendaWhatsappStatus"), F.lit(False)))
     return D.sync_status(t.appointment_status, delivered, enabled.select("tenant_id"))
 
@@ -78,7 +81,7 @@ def message_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quantiles of queue-to-delivery delay per tenant and stage."""
     t = Run(spark, source_dir).tables
-    return AN.delivery_latency_quantiles(I.ingest_outbox(t.outbox), t.outcomes.distinct())
+    return AN.delivery_latency_quantiles(I.ingest_outbox(t.outbox), t.outcomes)
 
 
 def reach_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,7 +146,7 @@ def built_payloads(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     reminder = MJ.reminder_payloads(spark, source_dir, as_of).select(
         "tenant_id", "message_id", F.lit("reminder").alias("stage"), "payload")
     run = Run(spark, source_dir, as_of)
-    open_tenants = MJ._local_gate(run, as_of).filter("sends_run").select("tenant_id")
+    open_tenants = MJ.tenant_gates(run, as_of).filter("sends_run").select("tenant_id")
     return welcome.unionByName(reminder).join(open_tenants, "tenant_id", "left_semi")
 
 
@@ -157,19 +160,58 @@ def dispatch_messages(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     return D.dispatch(built_payloads(spark, source_dir, as_of), make_transport)
 
 
+def delivered(run: Run, make_transport=check_transport, n: int | None = 20) -> tuple[DataFrame, DataFrame]:
+    """One delivery pass over the run's tables: the next outbox, and the outcomes that led to it.
+
+    Tenants whose gate lets the producer run get their new rows first. Then,
+    for tenants whose gate is open, welcomes are sent and merged, and
+    reminders are chosen from the queue that the welcomes left. Short numbers
+    and failed ticket lookups count as failed without being sent. Outcomes
+    are written before anything reads them, so nothing is sent again.
+    """
+    t = run.tables
+    gates = MJ.tenant_gates(run, run.as_of)
+    frame = P.producer_frame(t.appointments, t.outbox, run.settings, run.as_of)
+    new_rows = P.new_outbox_rows(frame, run.as_of).join(
+        gates.filter("producer_runs").select("tenant_id"), "tenant_id", "left_semi")
+    outbox = written(P.append_outbox(t.outbox, new_rows))
+    sending = gates.filter("sends_run").select("tenant_id")
+    tickets = MJ.ticket_status_frame(run)
+    outcomes = []
+    for stage in (PL.WELCOME_STAGE, PL.REMINDER_STAGE):
+        due = MJ.routed_rows(run.replaced(outbox=outbox), n, (stage,)).join(sending, "tenant_id", "left_semi")
+        due = written(PL.resolve_is_closed(due, tickets))
+        failed = PL.invalid_numbers(due).unionByName(PL.lookup_errors(due)).select(
+            "tenant_id", "message_id", "stage", "ok", "error", F.lit(None).cast("string").alias("payload"),
+            F.current_timestamp().alias("sent_at"))
+        proper = due.filter((F.length("dial") >= 10) & F.col("sendable") & F.col("lookup_error").isNull())
+        # An appointment with several view rows is still one message.
+        messages = MJ.enveloped(proper.dropDuplicates(["tenant_id", "message_id"]))
+        outcomes.append(written(D.dispatch(messages, make_transport).unionByName(failed)))
+        outbox = written(D.apply_outcomes(outbox, outcomes[-1]))
+    return outbox, outcomes[0].unionByName(outcomes[1])
+
+
 def delivery_cycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                    make_transport=check_transport) -> DataFrame:
     """One delivery pass per tenant: the cycle summary plus sent and failed counts per stage."""
+    run = Run(spark, source_dir, as_of)
+    _, outcomes = delivered(run.replaced(outbox=I.ingest_outbox(run.tables.outbox)), make_transport)
     summary = MJ.cycle_summary(spark, source_dir, as_of)
-    sent = dispatch_messages(spark, source_dir, as_of, make_transport)
-    invalid = MJ.invalid_number_outcomes(spark, source_dir, as_of).select(
-        "tenant_id", "message_id", "stage", "ok")
-    outcomes = sent.select("tenant_id", "message_id", "stage", "ok").unionByName(invalid)
-    counts = outcomes.groupBy("tenant_id").agg(
-        F.count_if((F.col("stage") == "welcome") & F.col("ok")).alias("welcomes_sent"),
-        F.count_if((F.col("stage") == "welcome") & ~F.col("ok")).alias("welcomes_failed"),
-        F.count_if((F.col("stage") == "reminder") & F.col("ok")).alias("reminders_sent"),
-        F.count_if((F.col("stage") == "reminder") & ~F.col("ok")).alias("reminders_failed"))
-    out = summary.join(counts, "tenant_id", "left")
-    return out.select(*summary.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in (
-        "welcomes_sent", "welcomes_failed", "reminders_sent", "reminders_failed")])
+    counts = outcomes.groupBy("tenant_id").agg(*[
+        F.count_if((F.col("stage") == stage) & (F.col("ok") == ok)).alias(f"{stage}s_{name}")
+        for stage in (PL.WELCOME_STAGE, PL.REMINDER_STAGE) for ok, name in ((True, "sent"), (False, "failed"))])
+    names = [c for c in counts.columns if c != "tenant_id"]
+    return summary.join(counts, "tenant_id", "left").select(
+        *summary.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in names])
+
+
+def template_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages built and delivered per tenant, local day and template."""
+    return D.template_usage(Run(spark, source_dir).tables.outcomes)
+
+
+def unrecorded_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered messages that the outbox does not show as sent."""
+    t = Run(spark, source_dir).tables
+    return D.unrecorded_deliveries(I.ingest_outbox(t.outbox), t.outcomes)

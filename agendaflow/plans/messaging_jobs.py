@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,25 +33,26 @@ def batch_rows(q: DataFrame, stage: str, n: int | None) -> DataFrame:
         F.col("v_unit_address").alias("unit_address"), "link", *FIELD_NAMES)
 
 
-def routed_rows(q: DataFrame, n: int | None) -> DataFrame:
-    """Both stages' batch rows of tenants that can run the stage, with parameters and dial number.
+def routed_rows(run: Run, n: int | None, stages: tuple[str, ...] = (PL.WELCOME_STAGE, PL.REMINDER_STAGE),
+                clinic_address: tuple[str, str, str, str] = PL.NO_ADDRESS) -> DataFrame:
+    """Batch rows of tenants that can run the stage, with parameters and dial number.
 
     Welcomes need the welcome template; reminders use theirs or fall back
     to the welcome template.
     """
-    welcome = PL.with_parameters(batch_rows(q, PL.WELCOME_STAGE, n), PL.WELCOME_STAGE).filter(
-        F.col("templateNewSchedule") != "")
-    reminder = PL.with_parameters(batch_rows(q, PL.REMINDER_STAGE, n), PL.REMINDER_STAGE).filter(
-        (F.col("templateReminder") != "") | (F.col("templateNewSchedule") != ""))
-    return welcome.unionByName(reminder)
+    welcome, reminder = F.col("templateNewSchedule") != "", F.col("templateReminder") != ""
+    parts = {PL.WELCOME_STAGE: (Q.WELCOME_DAYS, welcome), PL.REMINDER_STAGE: (Q.REMINDER_DAYS, reminder | welcome)}
+    rows = [PL.with_parameters(batch_rows(run.queue(days=parts[stage][0]), stage, n), stage, clinic_address).filter(
+        parts[stage][1]) for stage in stages]
+    return reduce(DataFrame.unionByName, rows)
 
 
-def template_parameters(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                        n: int | None = 20) -> DataFrame:
+def template_parameters(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int | None = 20,
+                        clinic_address: tuple[str, str, str, str] = PL.NO_ADDRESS) -> DataFrame:
     """Ordered, cleaned body parameters of every due welcome and reminder, one row per item."""
     q = Run(spark, source_dir, as_of).queue()
     rows = PL.with_parameters(batch_rows(q, PL.WELCOME_STAGE, n), PL.WELCOME_STAGE).unionByName(
-        PL.with_parameters(batch_rows(q, PL.REMINDER_STAGE, n), PL.REMINDER_STAGE))
+        PL.with_parameters(batch_rows(q, PL.REMINDER_STAGE, n), PL.REMINDER_STAGE, clinic_address))
     return PL.explode_parameters(rows)
 
 
@@ -58,45 +61,51 @@ def ticket_status_frame(run: Run) -> DataFrame:
                             lambda df: attach_settings(df, run.settings, keep_malformed=True))
 
 
-def _payload_rows(run: Run, n: int | None, stage: str) -> DataFrame:
-    rows = routed_rows(run.queue(), n).filter(F.col("stage") == stage)
-    rows = PL.resolve_is_closed(rows, ticket_status_frame(run))
-    return rows.filter((F.length("dial") >= 10) & F.col("sendable"))
+def enveloped(rows: DataFrame) -> DataFrame:
+    """Adds ``template``, ``shape`` and the JSON ``payload`` to routed rows with a resolved ``is_closed``."""
+    own = (F.col("stage") == PL.REMINDER_STAGE) & (F.col("templateReminder") != "")
+    template = F.when(own, F.col("templateReminder")).otherwise(F.col("templateNewSchedule"))
+    link = F.when(own & F.col("includeConfirmationButton"),
+                  F.coalesce(F.nullif(F.col("link"), F.lit("")), F.lit("-")))
+    return rows.withColumns({
+        "template": template,
+        "shape": F.when(own, F.lit(PL.SHAPE_REMINDER)).otherwise(F.lit(PL.SHAPE_FALLBACK)),
+        "payload": PL.envelope(F.col("dial"), F.col("is_closed"), template, F.col("parameters"), link)})
+
+
+def _payload_rows(run: Run, n: int | None, stage: str,
+                  clinic_address: tuple[str, str, str, str] = PL.NO_ADDRESS) -> DataFrame:
+    rows = PL.resolve_is_closed(routed_rows(run, n, (stage,), clinic_address), ticket_status_frame(run))
+    return enveloped(rows.filter((F.length("dial") >= 10) & F.col("sendable")))
 
 
 def welcome_payloads(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                      n: int | None = 20) -> DataFrame:
     """JSON envelope of every due welcome of tenants with a welcome template."""
     rows = _payload_rows(Run(spark, source_dir, as_of), n, PL.WELCOME_STAGE)
-    template = F.col("templateNewSchedule")
-    return rows.select(
-        "tenant_id", "rank", "message_id", F.col("dial").alias("number"), "is_closed",
-        template.alias("template"),
-        PL.envelope(F.col("dial"), F.col("is_closed"), template, F.col("parameters"), None)
-        .alias("payload"))
+    return rows.select("tenant_id", "rank", "message_id", F.col("dial").alias("number"), "is_closed", "template",
+                       "payload")
 
 
-def reminder_payloads(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                      n: int | None = 20) -> DataFrame:
+def reminder_payloads(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int | None = 20,
+                      clinic_address: tuple[str, str, str, str] = PL.NO_ADDRESS) -> DataFrame:
     """JSON envelope of every due reminder; welcome template as fallback, optional button."""
-    rows = _payload_rows(Run(spark, source_dir, as_of), n, PL.REMINDER_STAGE)
-    own = F.col("templateReminder") != ""
-    template = F.when(own, F.col("templateReminder")).otherwise(F.col("templateNewSchedule"))
-    shape = F.when(own, F.lit(PL.SHAPE_REMINDER)).otherwise(F.lit(PL.SHAPE_FALLBACK))
-    link = F.when(own & F.col("includeConfirmationButton"),
-                  F.coalesce(F.nullif(F.col("link"), F.lit("")), F.lit("-")))
-    return rows.select(
-        "tenant_id", "rank", "message_id", F.col("dial").alias("number"), "is_closed",
-        template.alias("template"), shape.alias("shape"),
-        PL.envelope(F.col("dial"), F.col("is_closed"), template, F.col("parameters"), link)
-        .alias("payload"))
+    rows = _payload_rows(Run(spark, source_dir, as_of), n, PL.REMINDER_STAGE, clinic_address)
+    return rows.select("tenant_id", "rank", "message_id", F.col("dial").alias("number"), "is_closed", "template",
+                       "shape", "payload")
 
 
 def invalid_number_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                             n: int | None = 20) -> DataFrame:
     """Due messages whose dial number is too short, as failed outcomes that are never sent."""
-    q = Run(spark, source_dir, as_of).queue()
-    return PL.invalid_numbers(routed_rows(q, n))
+    return PL.invalid_numbers(routed_rows(Run(spark, source_dir, as_of), n))
+
+
+def lookup_error_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                          n: int | None = 20) -> DataFrame:
+    """Due messages whose ticket lookup failed, as failed outcomes, so that later cycles leave them out."""
+    run = Run(spark, source_dir, as_of)
+    return PL.lookup_errors(PL.resolve_is_closed(routed_rows(run, n), ticket_status_frame(run)))
 
 
 def classify_ticket_responses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,7 +151,8 @@ def send_window_gate(spark: SparkSession, source_dir: str, instant=None,
     return gated.select("tenant_id", "local_ts", "gate", "producer_runs", "sends_run")
 
 
-def _local_gate(run: Run, as_of) -> DataFrame:
+def tenant_gates(run: Run, as_of) -> DataFrame:
+    """Every tenant with its settings and its gate at local time ``as_of``."""
     return G.with_gate(tenants_frame(run), Q.as_of_literal(as_of))
 
 
@@ -150,8 +160,8 @@ def send_slots(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                n: int | None = 20) -> DataFrame:
     """Earliest send time of every message selected in a cycle, one pause apart per tenant."""
     run = Run(spark, source_dir, as_of)
-    rows = routed_rows(run.queue(), n)
-    open_tenants = _local_gate(run, as_of).filter(F.col("gate") == G.OPEN).select("tenant_id")
+    rows = routed_rows(run, n)
+    open_tenants = tenant_gates(run, as_of).filter(F.col("gate") == G.OPEN).select("tenant_id")
     rows = rows.join(open_tenants, "tenant_id", "left_semi")
     return G.send_slots(rows, Q.as_of_literal(as_of)).select(
         "tenant_id", "slot", "stage", "rank", "message_id", "not_before")
@@ -167,7 +177,7 @@ def cycle_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     """Per tenant, what one delivery cycle would do at ``as_of``."""
     run = Run(spark, source_dir, as_of)
     t = run.tables
-    gated = _local_gate(run, as_of)
+    gated = tenant_gates(run, as_of)
     frame = P.producer_frame(t.appointments, t.outbox, run.settings, as_of)
     created = P.new_outbox_rows(frame, as_of).groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("_created"))

@@ -98,7 +98,7 @@ def history_page(spark: SparkSession, source_dir: str, limit=A.DEFAULT_PAGE,
 def history_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readable settings-history events per tenant."""
     lines = Run(spark, source_dir).tables.change_log_lines
-    return A.history_total(lines, A.read_change_log(lines))
+    return A.history_total(lines, A.read_change_log(lines, numbered=False))
 
 
 def settings_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def settings_version(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Run(spark, source_dir).tables
     tenants = t.raw_settings.select("tenant_id").unionByName(
         t.change_log_lines.select("tenant_id")).distinct()
-    return A.settings_version(tenants, A.read_change_log(t.change_log_lines))
+    return A.settings_version(tenants, A.read_change_log(t.change_log_lines, numbered=False))
 
 
 def token_exposures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,6 +120,6 @@ def revert_last_change(spark: SparkSession, source_dir: str) -> DataFrame:
     t = run.tables
     tenants = t.change_log_lines.select("tenant_id").distinct()
     current = S.tenant_settings(tenants, run.settings)
-    out = A.revert_last_change(A.read_change_log(t.change_log_lines), current, tenants)
+    out = A.revert_last_change(A.read_change_log(t.change_log_lines, numbered=False), current, tenants)
     return out.select("tenant_id", "error", "section", "reverted_request_id", "changes",
                       "changed_fields")

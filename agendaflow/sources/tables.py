@@ -92,10 +92,10 @@ class TableSource:
     tables it touches, and Catalyst prunes columns per query.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(replaced or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:

@@ -19,9 +19,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from agendaflow.operators import delivery as D
 from agendaflow.operators import ingest as I
-from agendaflow.operators import producer as P
 from agendaflow.operators import requests as R
 from agendaflow.plans.common import DEFAULT_AS_OF, Run
+from agendaflow.plans.delivery_jobs import check_transport, delivered
 from agendaflow.sources.tables import APPOINTMENT_COLUMNS, SCHEMAS
 from agendaflow.streaming import state as ST
 
@@ -29,11 +29,17 @@ CURRENT_COLUMNS = APPOINTMENT_COLUMNS + ["changed_at", "booking_id"]
 
 
 def feed(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A table of ``source_dir`` read as a stream of new files."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """A table of ``source_dir`` read as a stream of new files.
+
+    The table may be one file, a folder of part files or several of either
+    whose names begin with the table's; with none of them this fails.
+    """
+    path = f"{source_dir}/{table}*.parquet"
+    spark.read.schema(SCHEMAS[table]).parquet(path)  # lists the files, and fails if there are none
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 def upsert_bookings(current: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -202,28 +208,33 @@ def stream_throttle_notices(spark: SparkSession, source_dir: str, feed_dir: str
 
 
 def stream_outbox(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                  feed_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Keeps the outbox current as bookings arrive: each batch upserts the appointments and
-    queues welcome rows for newly eligible appointments, returning the outbox snapshot."""
+                  feed_dir: str | None = None, max_files: int | None = None,
+                  make_transport=check_transport) -> DataFrame:
+    """Keeps the outbox current as bookings arrive: each batch upserts the appointments and runs a
+    delivery cycle on the outbox that the batch before left. Returns the outbox snapshot.
+
+    A batch that fails after sending is run again and may send again.
+    """
     run = Run(spark, source_dir, as_of)
     root = ST.job_root(spark, "outbox", feed_dir or source_dir)
     appt_root = os.path.join(root, "appointments")
     outbox_root = os.path.join(root, "outbox")
     appt_schema = initial_appointments(run).schema
-    outbox_schema = SCHEMAS["outbox"]
+    first_outbox = I.ingest_outbox(run.tables.outbox)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in ST.committed_batches(spark, outbox_root):
+            return
         prev = ST.latest(spark, appt_root, appt_schema)
         current = upsert_bookings(prev if prev is not None else initial_appointments(run), batch)
         ST.commit(spark, appt_root, batch_id, current)
         appointments = ST.latest(spark, appt_root, appt_schema).select(*APPOINTMENT_COLUMNS)
-        prev_outbox = ST.latest(spark, outbox_root, outbox_schema)
-        outbox = prev_outbox if prev_outbox is not None else run.tables.outbox
-        frame = P.producer_frame(appointments, outbox, run.settings, as_of)
-        ST.commit(spark, outbox_root, batch_id,
-                  P.append_outbox(outbox, P.new_outbox_rows(frame, as_of)))
+        prev_outbox = ST.latest(spark, outbox_root, first_outbox.schema)
+        outbox = prev_outbox if prev_outbox is not None else first_outbox
+        now = run.replaced(appointments=appointments, outbox=outbox)
+        ST.commit(spark, outbox_root, batch_id, delivered(now, make_transport)[0])
 
     ST.run_available_now(feed(spark, feed_dir or source_dir, "bookings", max_files), process,
                          os.path.join(root, "checkpoint"))
-    final = ST.latest(spark, outbox_root, outbox_schema)
-    return final if final is not None else run.tables.outbox
+    final = ST.latest(spark, outbox_root, first_outbox.schema)
+    return final if final is not None else first_outbox

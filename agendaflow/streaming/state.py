@@ -11,31 +11,16 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    When the session names none (a local run), a fresh folder is made and
-    registered, so later jobs of the session share it.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    local = tempfile.mkdtemp(prefix="agendaflow-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+from agendaflow.sources.snapshots import shared_folder
 
 
 def job_root(spark: SparkSession, job: str, source_dir: str) -> str:
     """State folder of one streaming job over one source folder."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "agendaflow", job, digest)
+    digest = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    return os.path.join(shared_folder(spark), "agendaflow", job, digest)
 
 
 def _fs(spark: SparkSession, path: str):
