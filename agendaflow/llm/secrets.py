@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendaflow.llm.matches import matches
+from agendaflow.sources.snapshots import written
 
 RULE_VERSION = "1"
 ASSIGN, ACCESS, HEX = "assign", "access", "hex"
@@ -88,7 +89,7 @@ def _listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in each row of a folder's ``documents`` table."""
     versions = spark.read.parquet(f"{source_dir}/documents.parquet").select(F.col("doc_id").alias("path"), "text")
-    report = reported(versions, scanned(versions))
+    report = reported(versions, written(scanned(versions)))
     counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(KINDS)]
     return report.select(F.col("path").alias("doc_id"), *counts, F.sha2(_listed(F.col("spans")), 256).alias(
