@@ -35,8 +35,7 @@ from agendaflow.sources.snapshots import written
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED = 300_000
-BETWEEN = "\x01"
+REMEMBERED = 450_000
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 ENDED = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&|]+)")
 COMBINING = re.compile("[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]")
@@ -58,16 +57,17 @@ class TokenBytes:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.folded = Tokenizer.from_file(path)
         self.folded.normalizer = None  # the costliest step, without effect on LETTERS in lower case
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
-    @staticmethod
-    def _encoded(tokenizer, parts: list[str]) -> list[bytes]:
-        """Ids of each part, from one call for all: a mark between the parts tells them apart."""
-        ids = np.asarray(tokenizer.encode(f" {BETWEEN} ".join(["", *parts, ""]), add_special_tokens=False).ids,
-                         "<u4")
-        cuts = np.flatnonzero(ids == ids[0]) * 4
+    def _letter_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each of many words in lower case, from one call: a word's last piece marks its end."""
+        ids = np.asarray(self.folded.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        cuts = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
         data = ids.tobytes()
-        return [data[a + 4:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def learn(self, parts: set[str]) -> None:
         """Makes the ids of ``parts`` known."""
@@ -78,7 +78,7 @@ class TokenBytes:
         ended = {part: found.groups() for part in new if (found := ENDED.fullmatch(part))}
         bare = (new - ended.keys()) | (set().union(*ended.values()) - self.known.keys())
         letters = [part for part in bare if LETTERS.fullmatch(part)]
-        self.known.update(zip(letters, self._encoded(self.folded, [part.lower() for part in letters]), strict=True))
+        self.known.update(zip(letters, self._letter_words([part.lower() for part in letters]), strict=True))
         for part in bare.difference(letters):
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
             self.known[part] = np.asarray(ids, "<u4").tobytes()
