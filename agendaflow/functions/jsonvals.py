@@ -87,6 +87,57 @@ def compact(v: Column) -> Column:
     return F.to_json(v)
 
 
+def parsed_sql(text: str) -> str:
+    """SQL for the variant of ``text``; NULL also when more text follows its first JSON value."""
+    items = f"try_parse_json(concat('[', {text}, ']'))"
+    return (f"CASE WHEN try_variant_get({items}, '$[1]', 'variant') IS NULL "
+            f"THEN try_variant_get({items}, '$[0]', 'variant') END")
+
+
+def member_text_sql(text: str, *keys: str) -> str:
+    """SQL for the compact JSON text under a path of keys in an object's JSON text.
+
+    Nested members keep their stored order, which variants lose. A repeated
+    key gives its last value. Use it for objects and arrays: strings come
+    without quotes.
+    """
+    for key in keys:
+        text = (f"try_element_at(filter(map_entries(from_json({text}, 'map<string,string>')), "
+                f"member -> member.key = {key}), -1).value")
+    return text
+
+
+def compact_sql(v: str, text: str) -> str:
+    """SQL for the compact JSON of variant ``v``; ``text`` gives it where it is an object or array.
+
+    Numbers are written without a fraction of zeros, ``100`` for ``1e2``.
+    """
+    kind = f"schema_of_variant({v})"
+    quoted = r'"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
+
+    def plain(json: str) -> str:
+        return f"regexp_replace({json}, '({quoted})|(?<=[0-9])[.]0+(?![0-9Ee])', '$1')"
+
+    return (f"CASE WHEN {kind} LIKE 'OBJECT%' OR {kind} LIKE 'ARRAY%' THEN {plain(text)} "
+            f"WHEN {kind} IN ('STRING', 'BOOLEAN', 'VOID') THEN to_json({v}) "
+            f"ELSE {plain(f'to_json({v})')} END")
+
+
+def quoted(s: Column) -> Column:
+    """A string as a JSON literal, ``null`` for NULL."""
+    wrapped = F.to_json(F.struct(s.alias("v")))
+    return F.when(s.isNull(), F.lit("null")).otherwise(F.substring(wrapped, F.lit(6), F.length(wrapped) - 6))
+
+
+def instant_text(ts: Column) -> Column:
+    """An instant in UTC, cut to milliseconds, like ``2026-04-15T13:30:00.000Z``."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000).cast("decimal(20,0)")).cast("decimal(18,6)")
+    text = (epoch + F.make_dt_interval(secs=seconds)).cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."),
+                    F.rpad(F.substring(text, 21, 3), 3, "0"), F.lit("Z"))
+
+
 def number_text(v: Column) -> Column:
     """A JSON number written the way JavaScript prints it (``8.90`` -> ``8.9``, ``8.0`` -> ``8``)."""
     s = F.try_variant_get(v, "$", "string")

@@ -206,7 +206,7 @@ def normalize_settings(raw_settings: DataFrame) -> DataFrame:
     ``error = 'malformed_document'`` and NULL fields; a JSON value that is
     not an object gives every default.
     """
-    parsed = raw_settings.selectExpr("tenant_id", "try_parse_json(document) AS _doc")
+    parsed = raw_settings.selectExpr("tenant_id", f"{J.parsed_sql('document')} AS _doc")
     long = parsed.selectExpr("tenant_id", "_doc", field_rows_sql())
     long = long.selectExpr("tenant_id", "_doc IS NULL AS _bad", "fname", "fkind", "fdefault",
                            "flo", "fhi", "fpos", f"{member_sql('_doc')} AS _v")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from agendaflow.operators import audit as A
 from agendaflow.operators import requests as R
 from agendaflow.operators import settings as S
-from agendaflow.plans.common import Run
+from agendaflow.plans.common import DEFAULT_AS_OF, Run
 
 
 def normalize_settings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,12 +114,32 @@ def token_exposures(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.token_exposures(A.read_change_log(Run(spark, source_dir).tables.change_log_lines))
 
 
-def revert_last_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per tenant, the rollback of its newest logged change and the event it appends."""
+def _reverted(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run(spark, source_dir)
     t = run.tables
     tenants = t.change_log_lines.select("tenant_id").distinct()
     current = S.tenant_settings(tenants, run.settings)
-    out = A.revert_last_change(A.read_change_log(t.change_log_lines, numbered=False), current, tenants)
-    return out.select("tenant_id", "error", "section", "reverted_request_id", "changes",
-                      "changed_fields")
+    return A.revert_last_change(A.read_change_log(t.change_log_lines, numbered=False), current, tenants)
+
+
+def revert_last_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tenant, the rollback of its newest logged change and the event it appends."""
+    return _reverted(spark, source_dir).select(
+        "tenant_id", "error", "section", "reverted_request_id", "changes", "changed_fields")
+
+
+def append_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The next change log: the stored lines and one more for each accepted settings request."""
+    lines = Run(spark, source_dir).tables.change_log_lines
+    return A.append_events(lines, settings_change_events(spark, source_dir))
+
+
+def append_rollbacks(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, editor: str = "admin") -> DataFrame:
+    """The next change log once each tenant's newest change is undone at ``as_of`` by ``editor``."""
+    lines = Run(spark, source_dir).tables.change_log_lines
+    return A.append_rollbacks(lines, _reverted(spark, source_dir), F.lit(str(as_of)).cast("timestamp"), editor)
+
+
+def settings_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each field's logged values over time, with the changes that were never logged."""
+    return A.settings_timeline(A.read_change_log(Run(spark, source_dir).tables.change_log_lines))
