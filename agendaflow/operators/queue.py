@@ -40,17 +40,26 @@ def as_of_literal(as_of) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
-def within_days(as_of, first: int, last: int | None) -> Column:
-    """Whether an appointment lies on the ``first`` to ``last`` day after ``as_of``, in literal bounds."""
+def within_days(as_of, first: int | None, last: int | None) -> Column:
+    """Whether an appointment lies on the ``first`` to ``last`` day after ``as_of``, in literal bounds.
+
+    Without one of them, that side is open.
+    """
     midnight = datetime.datetime.combine(datetime.datetime.fromisoformat(str(as_of)).date(), datetime.time())
     day = F.col("appointment_ts")
-    after = day >= as_of_literal(midnight + datetime.timedelta(days=first))
+    known = day.isNotNull()
+    after = known if first is None else day >= as_of_literal(midnight + datetime.timedelta(days=first))
     return after if last is None else after & (day < as_of_literal(midnight + datetime.timedelta(days=last + 1)))
 
 
+def company_key(name: Column) -> Column:
+    """A company name without its case and outer spaces, by which names are compared."""
+    return F.upper(F.trim(name))
+
+
 def of_company(rows: DataFrame, name: Column, company: str | None) -> DataFrame:
     """Rows of one company, whatever the case and outer spaces of its name; all rows without one."""
-    return rows if company is None else rows.filter(F.upper(F.trim(name)) == F.upper(F.trim(F.lit(company))))
+    return rows if company is None else rows.filter(company_key(name) == company_key(F.lit(company)))
 
 
 def distinct_outbox(outbox: DataFrame) -> DataFrame:

@@ -171,7 +171,7 @@ def delivered(run: Run, make_transport=check_transport, n: int | None = 20) -> t
     """
     t = run.tables
     gates = MJ.tenant_gates(run, run.as_of)
-    frame = P.producer_frame(t.appointments, t.outbox, run.settings, run.as_of)
+    frame = P.producer_frame(P.upcoming(t.appointments, run.as_of), t.outbox, run.settings, run.as_of)
     new_rows = P.new_outbox_rows(frame, run.as_of).join(
         gates.filter("producer_runs").select("tenant_id"), "tenant_id", "left_semi")
     outbox = written(P.append_outbox(t.outbox, new_rows))

@@ -178,7 +178,7 @@ def cycle_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     run = Run(spark, source_dir, as_of)
     t = run.tables
     gated = tenant_gates(run, as_of)
-    frame = P.producer_frame(t.appointments, t.outbox, run.settings, as_of)
+    frame = P.producer_frame(P.upcoming(t.appointments, as_of), t.outbox, run.settings, as_of)
     created = P.new_outbox_rows(frame, as_of).groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("_created"))
     q = run.queue()
@@ -227,7 +227,7 @@ def test_cohort_preview(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     q = run.queue(forced)
     welcomes = Q.welcome_rows(q).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("welcomes"))
     reminders = Q.reminder_rows(q).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("reminders"))
-    frame = P.producer_frame(run.tables.appointments, run.tables.outbox, run.settings, as_of,
+    frame = P.producer_frame(P.upcoming(run.tables.appointments, as_of), run.tables.outbox, run.settings, as_of,
                              {"testModeEnabled": True, "queueProducerEnabled": True})
     candidates = frame.filter(F.col("reason") == P.ELIGIBLE).groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("candidates"))

@@ -47,11 +47,12 @@ def contact_phones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enqueue_appointments(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                         limited: bool = True) -> DataFrame:
+                         limited: bool = True, company: str | None = None) -> DataFrame:
     """Welcome rows the producer creates for each enabled tenant, up to its limit."""
     run = Run(spark, source_dir, as_of)
     t = run.tables
-    frame = P.producer_frame(t.appointments, t.outbox, run.settings, as_of)
+    frame = P.producer_frame(P.upcoming(t.appointments, as_of), t.outbox, run.settings, as_of)
+    frame = P.of_candidate_company(frame, t.companies, company)
     return P.new_outbox_rows(frame, as_of, limited)
 
 
@@ -74,7 +75,7 @@ def producer_exclusions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     """View rows per tenant by the first producer rule they fail, or ``eligible``."""
     run = Run(spark, source_dir, as_of)
     frame = P.producer_frame(run.tables.appointments, run.tables.outbox, run.settings, as_of)
-    return frame.groupBy("tenant_id", "reason").agg(F.count(F.lit(1)).alias("view_rows"))
+    return P.exclusions(frame, run.tables.appointments, run.settings)
 
 
 def latest_reminder_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,3 +122,26 @@ def queue_backlog_by_day(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
 def duplicate_welcome_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Appointments with more than one welcome row in the queue snapshot."""
     return QL.duplicate_welcome_rows(I.ingest_outbox(Run(spark, source_dir).tables.outbox))
+
+
+def attendance_by_notice(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How often patients attended past appointments, by the notice that they were given."""
+    t = Run(spark, source_dir, as_of).tables
+    return QL.attendance_by_notice(I.ingest_appointments(t.appointments), I.ingest_outbox(t.outbox), as_of)
+
+
+def company_rollout_preview(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Queue candidates, welcomes and reminders that each company of a tenant would have on its own."""
+    run = Run(spark, source_dir, as_of)
+    t = run.tables
+    stored = run.settings.filter("error IS NULL").select("tenant_id")
+    candidates = P.with_company_name(P.producer_frame(
+        P.upcoming(t.appointments, as_of), t.outbox, run.settings, as_of).filter(F.col("reason") == P.ELIGIBLE),
+        t.companies)
+    return QL.rows_by_company({
+        "candidates": candidates.select("tenant_id", F.col("candidate_company").alias("name")),
+        "welcomes": Q.welcome_rows(run.queue(days=Q.WELCOME_DAYS)).select(
+            "tenant_id", F.col("resolved_company").alias("name")),
+        "reminders": Q.reminder_rows(run.queue(days=Q.REMINDER_DAYS)).select(
+            "tenant_id", F.col("resolved_company").alias("name")),
+    }).join(stored, "tenant_id", "left_semi")

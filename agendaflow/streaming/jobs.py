@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from agendaflow.operators import audit as A
 from agendaflow.operators import delivery as D
 from agendaflow.operators import ingest as I
 from agendaflow.operators import requests as R
@@ -132,29 +133,36 @@ def stream_settings_requests(spark: SparkSession, source_dir: str, feed_dir: str
 
     All distinct requests seen so far are the state; each batch re-applies
     them in ``seq`` order, so a request arriving late still lands in its
-    place and a redelivered one applies once.
+    place and a redelivered one applies once. After each batch the settings
+    and the change log with all events so far are written as snapshots.
     """
     run = Run(spark, source_dir)
     root = ST.job_root(spark, "settings_requests", feed_dir or source_dir)
     seen_root = os.path.join(root, "requests")
     schema = SCHEMAS["settings_requests"]
 
+    def tenants(seen: DataFrame) -> DataFrame:
+        return run.tables.raw_settings.select("tenant_id").unionByName(seen.select("tenant_id")).distinct()
+
+    def applied(seen: DataFrame) -> DataFrame:
+        return R.apply_requests(seen, run.settings, tenants(seen))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         prev = ST.latest(spark, seen_root, schema)
         rows = batch.select(*schema.fieldNames())
         if prev is not None:
             rows = prev.unionByName(rows)
         ST.commit(spark, seen_root, batch_id, rows.distinct())
+        seen = ST.latest(spark, seen_root, schema)
+        ST.commit(spark, os.path.join(root, "settings"), batch_id, applied(seen))
+        ST.commit(spark, os.path.join(root, "change_log"), batch_id, A.append_events(
+            run.tables.change_log_lines, R.change_events(seen, run.settings, tenants(seen))))
 
     ST.run_available_now(feed(spark, feed_dir or source_dir, "settings_requests", max_files),
                          process, os.path.join(root, "checkpoint"))
-    seen = ST.latest(spark, seen_root, schema)
-    if seen is None:
-        seen = spark.createDataFrame([], schema)
-    tenants = run.tables.raw_settings.select("tenant_id").unionByName(
-        seen.select("tenant_id")).distinct()
-    applied = R.apply_requests(seen, run.settings, tenants)
-    return applied.select("tenant_id", "applied", "last_seq", "paused", "templateNewSchedule",
+    none = applied(spark.createDataFrame([], schema))
+    final = ST.latest(spark, os.path.join(root, "settings"), none.schema)
+    return (none if final is None else final).select("tenant_id", "applied", "last_seq", "paused", "templateNewSchedule",
                           "templateReminder")
 
 
