@@ -210,16 +210,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
                              pa.list_(pa.struct([("cell", pa.int32()), ("block", pa.int32())])))],
                     names=["query_id", "vector", "floor", "visits"])
 
-    chunks = -(-every.filter(is_query).count() // BLOCK)
-    chunk = F.pmod(F.xxhash64("query_id"), F.lit(max(1, chunks))).cast("int")
-    queries = every.filter(is_query).select("vec_id", "vector").mapInArrow(
-        planned, "query_id long, vector array<double>, floor double, visits array<struct<cell:int,block:int>>").select(
-        "query_id", "vector", "floor", chunk.alias("chunk"), F.inline("visits"))
-    in_cell = F.element_at(F.array(*[F.lit(int(b)) for b in np.maximum(blocks, 1)]), F.col("cell") + 1)
-    dealt = entries.withColumn("block", F.pmod(F.xxhash64("vec_id"), in_cell).cast("int")).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.lit(max(1, chunks) - 1))))
+    searched = written(every.filter(is_query).select("vec_id", "vector").mapInArrow(
+        planned, "query_id long, vector array<double>, floor double, visits array<struct<cell:int,block:int>>"))
+    visits = searched.select("query_id", "vector", "floor", F.inline("visits"))
+    # Entries are dealt once for every BLOCK of the queries that visit their cell, and not at all if none does.
+    # The grid has one row for each of its cells at most, whatever the input.
+    visitors = visits.filter("block = 0").groupBy("cell").count().collect()
+    grid = F.broadcast(spark.createDataFrame(
+        [(row.cell, int(blocks[row.cell]), -(-row["count"] // BLOCK)) for row in visitors],
+        "cell int, blocks int, chunks int"))
+    queries = visits.join(grid, "cell").withColumn("chunk", F.pmod(F.xxhash64("query_id"), "chunks").cast("int"))
+    dealt = entries.join(grid, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     key = ["cell", "block", "chunk"]
-    found = dealt.groupBy(*key).cogroup(queries.groupBy(*key)).applyInArrow(
+    found = dealt.select(*key, "vec_id", "vector").groupBy(*key).cogroup(
+        queries.select(*key, "query_id", "vector", "floor").groupBy(*key)).applyInArrow(
         lambda entries, queries: _best(entries, queries, k), FOUND)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k).select(
