@@ -133,15 +133,18 @@ def field_from_labels(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED
         for batch in small_batches(batches, "text"):
             rows = [line_features(filled_lines(text)[:TRAINED_LINES]).ravel() for text in texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("quality").cast(pa.int32()), pa.array(rows, pa.list_(pa.float64()))],
-                names=["quality", "features"])
+                [batch.column("doc_id").cast(pa.int64()), batch.column("quality").cast(pa.int32()),
+                 pa.array(rows, pa.list_(pa.float64()))], names=["doc_id", "quality", "features"])
 
-    known = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
+    known = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min("quality").alias("quality"))
     sample = known.filter("quality = 0").orderBy(F.xxhash64("doc_id")).limit(sampled).union(
         known.filter("quality = 1").orderBy(F.xxhash64("doc_id")).limit(sampled))
-    # The sample is no larger than its parameter says, and so is what it brings to the driver.
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInArrow(
-        described, "quality int, features array<double>").filter(F.size("features") > 0).collect()
+    described_docs = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInArrow(
+        described, "doc_id long, quality int, features array<double>").filter(F.size("features") > 0)
+    # The sample is no larger than its parameter says, and one row for each id reaches the driver.
+    rows = described_docs.groupBy("doc_id").agg(F.min(F.struct("quality", "features")).alias("one")).select(
+        "one.*").collect()
     quality = np.array([r.quality for r in rows])
     if len(set(quality.tolist())) < 2:
         return ALL_CONTENT
