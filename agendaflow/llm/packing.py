@@ -35,7 +35,7 @@ from agendaflow.sources.snapshots import written
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED = 450_000
+REMEMBERED = 600_000
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 ENDED = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&|]+)")
 COMBINING = re.compile("[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]")
@@ -71,12 +71,12 @@ class TokenBytes:
 
     def learn(self, parts: set[str]) -> None:
         """Makes the ids of ``parts`` known."""
-        new = parts - self.known.keys()
+        new = parts.difference(self.known)  # unlike with keys(), this does not go through all that is known
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {"": b""}
             new = parts - {""}
         ended = {part: found.groups() for part in new if (found := ENDED.fullmatch(part))}
-        bare = (new - ended.keys()) | (set().union(*ended.values()) - self.known.keys())
+        bare = new.difference(ended) | set().union(*ended.values()).difference(self.known)
         letters = [part for part in bare if LETTERS.fullmatch(part)]
         self.known.update(zip(letters, self._letter_words([part.lower() for part in letters]), strict=True))
         for part in bare.difference(letters):
