@@ -6,6 +6,8 @@ turn, each half within its own range. It is a permutation, so different values
 never meet, and equal values get equal pseudonyms in every document.
 
 - Card numbers (13 to 19 digits, valid check digit) stay card numbers with a valid check digit.
+  Beside other numbers, such as an expiry date or a security code, a card number is one block of
+  digits or grouped as cards print it; alone it may have any grouping.
 - Phone and social security numbers keep their punctuation and country code.
 - IPv4 addresses stay IPv4 addresses.
 - Dates (2024-02-29, 29/02/2024 or 02/29/2024) stay dates between 1800 and 2199.
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agendaflow.llm.matches import rewritten
+from agendaflow.llm.matches import matches, rewritten
 
 ROUNDS = 8
 EXAMPLE_KEY = "example key"
@@ -29,10 +31,19 @@ _EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){
 _IP = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 _DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/]|-\d)"
 _SSN = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w]|-\d)"
-_CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)"
+_CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w@])"
 _PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
           r"|(?<![\w+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)")
-PERSONAL = "|".join((_EMAIL, _IP, _DATE, _SSN, _CARD, _PHONE))
+PERSONAL = "|".join((_EMAIL, _IP, _DATE, _SSN, _PHONE))  # card numbers are found before, by their check digit
+
+# Card numbers as printed, which may stand beside other numbers. The look-ahead finds one at every
+# group of digits, also where they overlap; of two that start together the earlier form wins.
+_ISSUED = r"(?:2[2-7]|[3-6]\d)\d\d"
+_PRINTED = tuple(rf"(?<![\w.-])(?=({form})(?![\w@]))\d" for form in (
+    rf"\d{{13,19}}|{_ISSUED}(?:(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}|(?:[ -]\d{{3}}){{3}})",
+    rf"{_ISSUED}(?:[ -]\d{{4}}){{3}}[ -]\d{{1,3}}"))
+# In any other grouping: numbers that stand alone, and among others those that begin like a card number.
+_GROUPED = rf"(?<!\d[ -]){_CARD}(?![ -]\d)|(?=2[2-7]|[3-6]){_CARD}"
 
 # All dates of 1800 to 2199, a whole cycle of the calendar: 189 * 773 days.
 _FIRST_DAY = "1800-01-01"
@@ -101,7 +112,20 @@ def _card(text: Column, key: str) -> Column:
         whole = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(payload, c.cast("string")))
         return F.filter(whole, _valid_check_digit)[0]
 
-    return F.when(_valid_check_digit(digits), _in_format(text, _with(payload, checked)))
+    return _in_format(text, _with(payload, checked))
+
+
+def _cards(text: Column) -> Column:
+    """The different card numbers of ``text``, as written there."""
+    def valid(found):
+        return F.filter(found, lambda number: _valid_check_digit(_digits(number)))
+
+    def others(printed):
+        return F.filter(valid(matches(text, _GROUPED)), lambda number: ~number.rlike(PERSONAL) & ~F.exists(
+            printed, lambda card: F.contains(number, card)))
+
+    printed = valid(F.concat(*[matches(text, form, 1) for form in _PRINTED]))
+    return _with(printed, lambda printed: F.array_distinct(F.concat(printed, others(printed))))
 
 
 def _phone(text: Column, key: str) -> Column:
@@ -145,17 +169,34 @@ def _email(text: Column, key: str) -> Column:
 def pseudonym(text: Column, key: str) -> Column:
     """The pseudonym of one match of ``PERSONAL``, or the match itself where it is no valid value."""
     new = _phone(text, key)
-    for pattern, form in ((_CARD, _card), (_SSN, lambda t, k: _in_format(t, permuted_digits(_digits(t), k))),
+    for pattern, form in ((_SSN, lambda t, k: _in_format(t, permuted_digits(_digits(t), k))),
                           (_DATE, _date), (_IP, _ip), (_EMAIL, _email)):
         new = F.when(text.rlike(f"^(?:{pattern})$"), form(text, key)).otherwise(new)
     return F.coalesce(new, text)
 
 
+def _private_line(line: Column, key: str) -> Column:
+    """``line`` with pseudonyms for its card numbers, and for other personal data between them."""
+    def private(part):
+        return F.when(part.rlike(PERSONAL), rewritten(part, PERSONAL, lambda found: pseudonym(found, key))).otherwise(part)
+
+    def around(cards):
+        pattern = F.concat(F.lit(r"(?<![\w.-])(?:"), F.array_join(cards, "|"), F.lit(r")(?![\w@])"))
+        new = F.transform(F.regexp_extract_all(line, pattern, F.lit(0)), lambda card: _card(card, key))
+        parts = F.zip_with(F.split(line, pattern, -1), new,
+                           lambda before, card: F.concat(private(before), F.coalesce(card, F.lit(""))))
+        return F.when(F.size(cards) > 0, F.array_join(parts, "")).otherwise(private(line))
+
+    return F.when(line.rlike(_CARD), _with(_cards(line), around)).otherwise(private(line))
+
+
 def pseudonymized(docs: DataFrame, key: str = EXAMPLE_KEY) -> DataFrame:
     """``docs`` with pseudonyms in ``text``. Keep ``key`` secret, and the same for texts to be linked."""
     text = F.col("text")
-    new = F.when(text.rlike("[0-9@]") & text.rlike(PERSONAL),
-                 rewritten(text, PERSONAL, lambda found: pseudonym(found, key))).otherwise(text)
+    # No personal data spans lines, and a line is short enough to look for each of its card numbers.
+    lines = F.transform(F.split(text, "\n", -1), lambda line: F.when(
+        line.rlike("[0-9@]"), _private_line(line, key)).otherwise(line))
+    new = F.when(text.rlike("[0-9@]") & text.rlike(f"{PERSONAL}|{_CARD}"), F.array_join(lines, "\n")).otherwise(text)
     return docs.withColumn("text", new)
 
 

@@ -94,6 +94,22 @@ def test_pseudonyms_keep_formats_and_links(spark, odd_docs):
     assert pseudonyms.pseudonymized(odd_docs).exceptAll(odd_docs).count() == 0
 
 
+def test_numbers_beside_each_other_get_their_own_pseudonyms(spark):
+    # Made-up personal data.
+    card, amex, phone = "4111 1111 1111 1111", "3782 822463 10005", "652-555-4544"
+    texts = [card, amex, phone, f"{card} 12/26", f"{card} 123", f"{card} 1234 5", f"12 {card}", f"2019 {card} 2020",
+             f"12345 {card}", f"{amex} 1234", f"{phone} 123", f"123 {phone} 4567", f"{card} {phone}", f"{phone} {card}",
+             f"{card} {card} 12\n{card} 652.555.4544", "4111 1111 1111 1112 3", "2015 2016 2017 2018 2019 2020 2021"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in pseudonyms.pseudonymized(docs, "k").orderBy("doc_id").collect()]
+    assert not set(new[:3]) & set(texts)
+    for old, found in zip(texts[:-2], new):
+        for value, other in zip((card, amex, phone, "652.555.4544"), (*new[:3], new[2].replace("-", "."))):
+            old = old.replace(value, other)
+        assert found == old
+    assert new[-2:] == texts[-2:]
+
+
 def test_digits_are_permuted_without_collisions(spark):
     codes = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, F.lit("0")).alias("code"))
     new = codes.select(pseudonyms.permuted_digits(F.col("code"), "k").alias("new"), "code")
