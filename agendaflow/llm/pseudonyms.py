@@ -9,6 +9,7 @@ never meet, and equal values get equal pseudonyms in every document.
   Beside other numbers, such as an expiry date or a security code, a card number is one block of
   digits or grouped as cards print it; alone it may have any grouping.
 - Phone and social security numbers keep their punctuation and country code.
+  Phone numbers are +1 (652) 555-4544, 652-555-4544, +33 6 12 34 56 78, 06 12 34 56 78 and the like.
 - IPv4 addresses stay IPv4 addresses.
 - Dates (2024-02-29, 29/02/2024 or 02/29/2024) stay dates between 1800 and 2199.
 - E-mail addresses keep their domain; a keyed digest replaces the name.
@@ -33,6 +34,8 @@ _DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/]|-\d)"
 _SSN = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w]|-\d)"
 _CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w@])"
 _PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
+          r"|(?<![\w+])\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,3}(?:[ .-]\d{2}){3,4}(?!\w)"
+          r"|(?<![\w+.-])0[1-9](?:[ .-]\d{2}){4}(?!\w)"
           r"|(?<![\w+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)")
 PERSONAL = "|".join((_EMAIL, _IP, _DATE, _SSN, _PHONE))  # card numbers are found before, by their check digit
 

@@ -110,6 +110,17 @@ def test_numbers_beside_each_other_get_their_own_pseudonyms(spark):
     assert new[-2:] == texts[-2:]
 
 
+def test_phone_numbers_in_groups_of_two_digits_get_pseudonyms(spark):
+    # Made-up phone numbers.
+    texts = ["+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "+32 470 12 34 56"]
+    docs = spark.createDataFrame([(i, f"Tel. {text}, 12 rue") for i, text in enumerate(texts)], "doc_id long, text string")
+    new = [r.text for r in pseudonyms.pseudonymized(docs, "k").orderBy("doc_id").collect()]
+    for old, found in zip(texts, new):
+        assert old not in found and found.startswith(f"Tel. {old[:3] if old[0] == '+' else ''}")
+        assert re.sub(r"\d", "0", found) == re.sub(r"\d", "0", f"Tel. {old}, 12 rue") and found.endswith(", 12 rue")
+    assert new[2].replace(" ", "") == new[3].replace(" ", "").replace(".", "").replace("Tel", "Tel.")
+
+
 def test_digits_are_permuted_without_collisions(spark):
     codes = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, F.lit("0")).alias("code"))
     new = codes.select(pseudonyms.permuted_digits(F.col("code"), "k").alias("new"), "code")
