@@ -35,7 +35,7 @@ _ENTRY = T.StructType([
     T.StructField("tenant_id", T.LongType()), T.StructField("kind", T.StringType()),
     T.StructField("chunk", T.LongType()), T.StructField("entry_id", T.LongType()),
 ])
-_OUT = T.StructType([
+KEPT = T.StructType([
     T.StructField("notice_id", T.LongType()), T.StructField("tenant_id", T.LongType()),
     T.StructField("kind", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
 ])
@@ -118,10 +118,13 @@ def throttle(notices: DataFrame, gap: datetime.timedelta = DEFAULT_GAP,
         return pd.DataFrame({"notice_id": k["notice_id"], "tenant_id": k["tenant_id"],
                              "kind": k["kind"], "ts": k["ts"]})
 
-    marks = entries.select(*KEY, "chunk", F.col("entry_id").alias("notice_id"),
-                           F.lit(True).alias("_entry"))
-    marked = rows.join(marks, [*KEY, "chunk", "notice_id"], "left")
-    return marked.groupBy(*KEY, "chunk").applyInPandas(emit, _OUT)
+    # Notices without a tenant or a kind are a key of their own, so nulls must meet.
+    marks = entries.select(*[F.col(c).alias(f"_{c}") for c in (*KEY, "chunk", "entry_id")], F.lit(True).alias("_entry"))
+    same = F.col("_entry_id") == F.col("notice_id")
+    for c in (*KEY, "chunk"):
+        same &= F.col(f"_{c}").eqNullSafe(F.col(c))
+    marked = rows.join(marks, same, "left").select(*rows.columns, "_entry")
+    return marked.groupBy(*KEY, "chunk").applyInPandas(emit, KEPT)
 
 
 def notice_volume(notices: DataFrame, kept: DataFrame) -> DataFrame:

@@ -11,16 +11,15 @@ from __future__ import annotations
 import datetime
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from agendaflow.operators import audit as A
 from agendaflow.operators import delivery as D
 from agendaflow.operators import ingest as I
 from agendaflow.operators import requests as R
+from agendaflow.operators import throttle as TH
 from agendaflow.plans.common import DEFAULT_AS_OF, Run
 from agendaflow.plans.delivery_jobs import check_transport, delivered
 from agendaflow.sources.tables import APPOINTMENT_COLUMNS, SCHEMAS
@@ -166,53 +165,43 @@ def stream_settings_requests(spark: SparkSession, source_dir: str, feed_dir: str
                           "templateReminder")
 
 
-_THROTTLE_OUT = T.StructType([
-    T.StructField("notice_id", T.LongType()), T.StructField("tenant_id", T.LongType()),
-    T.StructField("kind", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
-])
-_THROTTLE_STATE = T.StructType([T.StructField("last_us", T.LongType())])
+def limited_notices(batch: DataFrame, last: DataFrame | None, gap: datetime.timedelta) -> DataFrame:
+    """Notices of ``batch`` that the rate limit keeps after the notices in ``last``, the last kept one of each key.
 
-
-def throttle_stream(notices: DataFrame, gap: datetime.timedelta) -> DataFrame:
-    """Rate-limits a notice stream with one state per (tenant, kind): the last kept time.
-
-    Within a micro-batch notices are taken in ts order; a notice older than
-    the last kept one of its key is dropped.
+    A notice no more than ``gap`` after the last kept one of its key, or older, is dropped.
     """
-    gap_us = int(gap.total_seconds() * 1_000_000)
-    epoch = pd.Timestamp("1970-01-01")
-
-    def limit(key, batches, state):
-        last = state.get[0] if state.exists else None
-        frames = [b for b in batches]
-        pdf = pd.concat(frames).drop_duplicates().sort_values(["ts", "notice_id"])
-        kept = []
-        for row in pdf.itertuples(index=False):
-            t = int((pd.Timestamp(row.ts) - epoch) // pd.Timedelta(microseconds=1))
-            if last is None or t > last + gap_us:
-                kept.append(row)
-                last = t
-        if last is not None:
-            state.update((last,))
-        yield pd.DataFrame(kept, columns=pdf.columns)[["notice_id", "tenant_id", "kind", "ts"]] \
-            if kept else pd.DataFrame(columns=["notice_id", "tenant_id", "kind", "ts"])
-
-    return notices.groupBy("tenant_id", "kind").applyInPandasWithState(
-        limit, _THROTTLE_OUT, _THROTTLE_STATE, "append", GroupStateTimeout.NoTimeout)
+    if last is not None:
+        before = last.select(F.col("tenant_id").alias("_tenant"), F.col("kind").alias("_kind"), F.col("ts").alias("_last"))
+        same = F.col("tenant_id").eqNullSafe(F.col("_tenant")) & F.col("kind").eqNullSafe(F.col("_kind"))
+        batch = batch.join(before, same, "left").filter(
+            F.col("_last").isNull() | (F.col("ts") > F.col("_last") + F.lit(gap)))
+    return TH.throttle(batch, gap)
 
 
 def stream_throttle_notices(spark: SparkSession, source_dir: str, feed_dir: str | None = None,
                             gap_seconds: int = 3600, max_files: int | None = None) -> DataFrame:
-    """Gate notices kept by the rate limit, computed as they arrive in a stream."""
-    root = ST.job_root(spark, "throttle_notices", feed_dir or source_dir)
-    out = os.path.join(root, "kept")
-    stream = throttle_stream(feed(spark, feed_dir or source_dir, "notices", max_files).select(
-        "tenant_id", "notice_id", "kind", "ts"), datetime.timedelta(seconds=gap_seconds))
-    query = (stream.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", os.path.join(root, "checkpoint"))
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(_THROTTLE_OUT).parquet(out)
+    """Gate notices kept by the rate limit, computed as they arrive in a stream.
+
+    Each batch is limited in time chunks spread over all tasks; only the last
+    kept notice of each (tenant, kind) is carried to the next batch.
+    """
+    root = ST.job_root(spark, "limited_notices", feed_dir or source_dir)
+    kept_root, last_root = os.path.join(root, "kept"), os.path.join(root, "last")
+    gap = datetime.timedelta(seconds=gap_seconds)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        last = ST.latest(spark, last_root, TH.KEPT)
+        ST.commit(spark, kept_root, batch_id, limited_notices(batch, last, gap))
+        kept = ST.latest(spark, kept_root, TH.KEPT)
+        if last is not None:
+            kept = kept.unionByName(last)
+        newest = F.max_by(F.struct(*TH.KEPT.fieldNames()), "ts")
+        ST.commit(spark, last_root, batch_id, kept.groupBy(*TH.KEY).agg(newest.alias("_n")).select("_n.*"))
+
+    ST.run_available_now(feed(spark, feed_dir or source_dir, "notices", max_files), process,
+                         os.path.join(root, "checkpoint"))
+    batches = [os.path.join(kept_root, f"batch={i}") for i in ST.committed_batches(spark, kept_root)]
+    return spark.read.schema(TH.KEPT).parquet(*batches) if batches else spark.createDataFrame([], TH.KEPT)
 
 
 def stream_outbox(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,

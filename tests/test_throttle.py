@@ -9,6 +9,7 @@ import pytest
 from agendaflow.operators import throttle as TH
 from agendaflow.plans.common import prepare_session
 from agendaflow.sources.tables import read_table
+from agendaflow.streaming import jobs
 
 
 def brute_force(rows, gap):
@@ -63,3 +64,22 @@ def test_odd_notices(spark, data_root):
     gap = datetime.timedelta(hours=1)
     got = sorted(r["notice_id"] for r in TH.throttle(notices, gap).collect())
     assert got == brute_force(rows, gap)
+
+
+def test_stream_limits_each_batch_in_chunks_and_carries_the_last_kept_notice(spark, tmp_path, monkeypatch):
+    rnd = random.Random(3)
+    base, gap = datetime.datetime(2026, 3, 1), datetime.timedelta(hours=1)
+    last, expected, limited = {}, [], []
+    throttle = TH.throttle
+    monkeypatch.setattr(TH, "throttle", lambda *args: limited.append(1) or throttle(*args))
+    for part in range(3):  # parts overlap in time, so some notices come late
+        rows = [(rnd.choice([1, 1, 1, None]), 1000 * part + i, rnd.choice(["paused", None]),
+                 base + datetime.timedelta(days=12 * part, minutes=rnd.randrange(20 * 1440))) for i in range(400)]
+        for tenant, nid, kind, ts in sorted(rows, key=lambda r: (r[3], r[1])):
+            if (tenant, kind) not in last or ts - last[tenant, kind] > gap:
+                expected.append(nid)
+                last[tenant, kind] = ts
+        _frame(spark, rows).coalesce(1).write.parquet(str(tmp_path / f"notices-{part}.parquet"))
+        got = jobs.stream_throttle_notices(spark, str(tmp_path))
+        assert sorted(r.notice_id for r in got.collect()) == sorted(expected)
+    assert len(limited) == 3
