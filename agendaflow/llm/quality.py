@@ -9,6 +9,8 @@ text repeats.
 
 The field is trained on a sample of labelled documents, at most
 ``SAMPLED_DOCUMENTS`` of each quality, whose lines take their document's label.
+All their lines count; long documents are cut into sequences of ``TRAINED_LINES``
+lines, so that memory grows with the number of lines and not with the longest text.
 Without labels of both qualities every line counts as content. Null texts have
 no words and fail. Rows without a ``doc_id`` and repeated rows are judged like
 others. An empty table gives an empty result.
@@ -29,7 +31,7 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 LEAST_CONTENT = 0.5
 SAMPLED_DOCUMENTS = 1500
-TRAINED_LINES = 40  # consecutive lines of a document that count for training
+TRAINED_LINES = 40  # lines of a training sequence
 
 SYMBOLS = b"#*$%&|<>"
 _UPPER = bytes(range(65, 91))
@@ -131,24 +133,29 @@ def field_from_labels(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED
     """A field trained on documents that ``labels`` (doc_id, quality) covers."""
     def described(batches):
         for batch in small_batches(batches, "text"):
-            rows = [line_features(filled_lines(text)[:TRAINED_LINES]).ravel() for text in texts(batch.column("text"))]
+            rows = [line_features(filled_lines(text)).tobytes() for text in texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("quality").cast(pa.int32()),
-                 pa.array(rows, pa.list_(pa.float64()))], names=["doc_id", "quality", "features"])
+                 pa.array(rows, pa.binary())], names=["doc_id", "quality", "features"])
 
     known = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
     sample = known.filter("quality = 0").orderBy(F.xxhash64("doc_id")).limit(sampled).union(
         known.filter("quality = 1").orderBy(F.xxhash64("doc_id")).limit(sampled))
     described_docs = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInArrow(
-        described, "doc_id long, quality int, features array<double>").filter(F.size("features") > 0)
+        described, "doc_id long, quality int, features binary").filter(F.length("features") > 0)
     # The sample is no larger than its parameter says, and one row for each id reaches the driver.
     rows = described_docs.groupBy("doc_id").agg(F.min(F.struct("quality", "features")).alias("one")).select(
         "one.*").collect()
-    quality = np.array([r.quality for r in rows])
-    if len(set(quality.tolist())) < 2:
+    if len({r.quality for r in rows}) < 2:
         return ALL_CONTENT
-    return trained([np.array(r.features).reshape(-1, N_FEATURES) for r in rows], quality)
+    sequences, quality = [], []
+    for r in rows:
+        features = np.frombuffer(r.features).reshape(-1, N_FEATURES)
+        for at in range(0, len(features), TRAINED_LINES):
+            sequences.append(features[at:at + TRAINED_LINES])
+            quality.append(r.quality)
+    return trained(sequences, np.array(quality))
 
 
 def repeated_words(words: list[bytes]) -> int:
