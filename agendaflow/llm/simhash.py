@@ -99,6 +99,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
         F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
+def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: the one with the smallest ``doc_id``.
+
+    Groups are made of rows by their texts alone, so rows that share a
+    ``doc_id`` or have none are compared like others. A row without a
+    ``doc_id`` stays only if its group has no row with one.
+    """
+    @F.arrow_udf("long")
+    def hashed(column: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(text, shingle_words) for text in texts(column)], np.uint64).view(np.int64))
+
+    # Written, so that every later step sees the same row numbers.
+    rows = written(docs.select(F.struct(*docs.columns).alias("doc"), hashed("text").alias("fingerprint"),
+                               F.monotonically_increasing_id().alias("row")))
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "fingerprint", F.xxhash64("doc"), "row")
+    nodes = written(rows.groupBy("fingerprint").agg(F.min(order).alias("first")).withColumn("node", F.col("fingerprint")))
+    groups = components(links(nodes, distance))
+    kept = nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(
+        F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
+
+
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and group of each row of a folder's ``documents`` table."""
     found = near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))
