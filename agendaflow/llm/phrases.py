@@ -43,6 +43,7 @@ SPACE, LINE = b" \n"
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(BREAKS))
 SAMPLED_SHARE = 0.02
 CROWDED = 2000  # a pair with more than one in so many entries is spread over buckets
+LEAST_BUCKETS = 4096  # packs of a batch; more only where more groups than that are added up
 PACKS = "lang string, bucket int, phrases string, counts array<int>"
 
 
@@ -127,7 +128,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     """(lang, phrase, words, n) of all phrases found ``min_count`` times or more, and (lang, n) of all words."""
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets, crowded = 4 * tasks, crowded_pairs(docs)
+    groups, crowded = 4 * tasks, crowded_pairs(docs)
+    buckets = groups * -(-LEAST_BUCKETS // groups)
 
     def packed(batches):
         for lang, entries in _entries(batches):
@@ -135,15 +137,16 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(bucket)), bucket, phrases, counts],
                                              names=[part.split()[0] for part in PACKS.split(", ")])
 
-    packs = docs.mapInArrow(packed, PACKS).repartition(tasks, "bucket")
-    entries = packs.select("lang", "bucket", F.inline(F.arrays_zip(
+    group = F.col("bucket") % groups + F.when(F.col("bucket") >= buckets, groups).otherwise(0)
+    packs = docs.mapInArrow(packed, PACKS).withColumn("group", group).repartition(tasks, "group")
+    entries = packs.select("lang", "group", F.inline(F.arrays_zip(
         F.split("phrases", "\n").alias("entry"), F.col("counts").alias("n")))).filter("n IS NOT NULL")
     begins = F.array_distinct(F.array("entry", *[F.substring_index("entry", " ", k) for k in range(1, LONGEST)]))
-    flows = entries.select("lang", "bucket", "n", F.explode(begins).alias("phrase")).groupBy(
-        "lang", "bucket", "phrase").agg(F.sum("n").alias("n"))
-    # Single words and crowded pairs have entries in many buckets, all others in one.
-    partial = ~F.col("phrase").contains(" ") | (F.col("bucket") >= buckets)
-    sums = written(flows.withColumn("partial", partial).filter(F.col("partial") | (F.col("n") >= min_count)).drop("bucket"))
+    flows = entries.select("lang", "group", "n", F.explode(begins).alias("phrase")).groupBy(
+        "lang", "group", "phrase").agg(F.sum("n").alias("n"))
+    # Single words and crowded pairs have entries in many groups, all others in one.
+    partial = ~F.col("phrase").contains(" ") | (F.col("group") >= groups)
+    sums = written(flows.withColumn("partial", partial).filter(F.col("partial") | (F.col("n") >= min_count)).drop("group"))
     added = sums.filter("partial").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     every = added.unionByName(sums.filter("NOT partial").drop("partial")).filter(F.col("n") >= min_count)
     totals = sums.filter(~F.col("phrase").contains(" ")).groupBy("lang").agg(F.sum("n").alias("n"))
