@@ -176,7 +176,7 @@ def delivered(run: Run, make_transport=check_transport, n: int | None = 20) -> t
         gates.filter("producer_runs").select("tenant_id"), "tenant_id", "left_semi")
     outbox = written(P.append_outbox(t.outbox, new_rows))
     sending = gates.filter("sends_run").select("tenant_id")
-    tickets = MJ.ticket_status_frame(run)
+    tickets = MJ.deciding_lookups(run)
     outcomes = []
     for stage in (PL.WELCOME_STAGE, PL.REMINDER_STAGE):
         due = MJ.routed_rows(run.replaced(outbox=outbox), n, (stage,)).join(sending, "tenant_id", "left_semi")

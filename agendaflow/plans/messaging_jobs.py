@@ -61,6 +61,10 @@ def ticket_status_frame(run: Run) -> DataFrame:
                             lambda df: attach_settings(df, run.settings, keep_malformed=True))
 
 
+def deciding_lookups(run: Run) -> DataFrame:
+    return TK.deciding_lookups(run.tables.ticket_responses)
+
+
 def enveloped(rows: DataFrame) -> DataFrame:
     """Adds ``template``, ``shape`` and the JSON ``payload`` to routed rows with a resolved ``is_closed``."""
     own = (F.col("stage") == PL.REMINDER_STAGE) & (F.col("templateReminder") != "")
@@ -75,7 +79,7 @@ def enveloped(rows: DataFrame) -> DataFrame:
 
 def _payload_rows(run: Run, n: int | None, stage: str,
                   clinic_address: tuple[str, str, str, str] = PL.NO_ADDRESS) -> DataFrame:
-    rows = PL.resolve_is_closed(routed_rows(run, n, (stage,), clinic_address), ticket_status_frame(run))
+    rows = PL.resolve_is_closed(routed_rows(run, n, (stage,), clinic_address), deciding_lookups(run))
     return enveloped(rows.filter((F.length("dial") >= 10) & F.col("sendable")))
 
 
@@ -105,7 +109,7 @@ def lookup_error_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
                           n: int | None = 20) -> DataFrame:
     """Due messages whose ticket lookup failed, as failed outcomes, so that later cycles leave them out."""
     run = Run(spark, source_dir, as_of)
-    return PL.lookup_errors(PL.resolve_is_closed(routed_rows(run, n), ticket_status_frame(run)))
+    return PL.lookup_errors(PL.resolve_is_closed(routed_rows(run, n), deciding_lookups(run)))
 
 
 def classify_ticket_responses(spark: SparkSession, source_dir: str) -> DataFrame:

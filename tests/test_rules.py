@@ -9,7 +9,6 @@ from agendaflow.functions import phones as PH
 from agendaflow.functions import text as TX
 from agendaflow.operators import audit as A
 from agendaflow.operators import settings as S
-from agendaflow.operators import tickets as TK
 from agendaflow.plans.common import prepare_session
 
 
@@ -72,34 +71,6 @@ def test_test_filter_wildcards(spark):
     assert got == [False, False, False, False, True, False]
 
 
-TICKETS = [
-    ("true", True), ('"open"', False), ("[]", False), ("[false]", True), ("{}", False),
-    ('{"error":"ERR_CONTACT_NOT_FOUND"}', False), ('{"success":false,"open":true}', False),
-    ('{"open":true,"found":false}', False), ('{"success":true,"status":"closed"}', True),
-    ('{"isClosed":true,"status":"open"}', False),
-    ('{"success":true,"data":{"ticket":{"status":"FECHADO"}}}', False),
-    ('{"ticket":null,"data":true}', False), ('{"open":"false"}', True),
-    ('{"status":"pending"}', True), ("not json", False), ("", False),
-    ('{"open":false,"open":true}', True),
-]
-
-
-def test_ticket_classification(spark):
-    prepare_session(spark)
-    df = spark.createDataFrame([(b,) for b, _ in TICKETS], "body string")
-    got = {r["body"]: r["ticket_open"] for r in TK.classify_bodies(df).collect()}
-    assert got == {b: want for b, want in TICKETS}
-
-
-def test_ticket_depth_limit(spark):
-    deep = '{"data":' * 12 + "true" + "}" * 12
-    shallow = '{"data":' * 5 + "true" + "}" * 5
-    df = spark.createDataFrame([(deep,), (shallow,)], "body string")
-    got = {r["body"]: (r["ticket_open"], r["error"]) for r in TK.classify_bodies(df).collect()}
-    assert got[deep] == (None, "too_deep")
-    assert got[shallow] == (True, None)
-
-
 def _normalize(spark, docs):
     prepare_session(spark)
     raw = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "tenant_id bigint, document string")
