@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agendaflow.functions import flags as FL
+from agendaflow.functions import jsonvals as J
+from agendaflow.sources.snapshots import written
 
 CLINIC_ZONE = "America/Sao_Paulo"
 OUTCOME_KEY = ["tenant_id", "message_id", "stage"]
@@ -121,7 +124,7 @@ def duplicate_deliveries(outcomes: DataFrame) -> DataFrame:
 def failure_report(outcomes: DataFrame) -> DataFrame:
     """Failed attempts with a summary of the payload each carried."""
     failed = outcomes.filter(~F.col("ok")).distinct()
-    p = F.try_parse_json(F.col("payload"))
+    p = F.expr(J.parsed_sql("payload"))
     components = F.try_variant_get(p, "$.templateData.template.components", "array<variant>")
     body = F.get(F.filter(components, lambda c: F.try_variant_get(c, "$.type", "string") == "body"),
                  0)
@@ -165,21 +168,31 @@ OUTCOME_SCHEMA = T.StructType([
 Transport = Callable[[dict], tuple[bool, str | None]]
 
 
-def dispatch(payloads: DataFrame, make_transport: Callable[[], Transport]) -> DataFrame:
-    """Posts each payload through a transport and returns one outcome row per message.
+def dispatch(messages: DataFrame, make_transport: Callable[[], Transport],
+             sleep: Callable[[float], None] | None = None) -> DataFrame:
+    """Posts each payload through a transport and returns one written outcome row per message.
 
     ``make_transport`` is called once per task on the executor and returns a
-    function taking a row dict (tenant_id, message_id, stage, payload) and
+    function taking a row dict (tenant_id, message_id, stage, payload, key) and
     returning ``(ok, error)``. An exception becomes a failed outcome with its
-    message, so one failure never stops the batch. Sending is a side effect:
-    write the outcomes out before using them, so a recomputation does not
-    send again.
+    message, so one failure never stops the batch.
+
+    One task sends all messages of a tenant in slot order. With ``sleep``, such
+    as ``time.sleep``, it waits the tenant's ``sendIntervalSeconds`` after each;
+    other tenants of the task send meanwhile. Messages are sent when this is
+    called, and reading the outcomes never sends again. Only a task that Spark
+    runs twice does; the ``key`` of a message stays the same then, for
+    providers that refuse keys they know.
     """
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = make_transport()
+        transport, free_at = make_transport(), {}
         for pdf in batches:
             oks, errors, times = [], [], []
             for row in pdf.to_dict("records"):
+                tenant, pause = row["tenant_id"], row.pop("pause")
+                wait = free_at.get(tenant, 0) - time.monotonic()
+                if sleep and wait > 0:
+                    sleep(wait)
                 try:
                     ok, err = transport(row)
                 except Exception as exc:
@@ -188,14 +201,17 @@ def dispatch(payloads: DataFrame, make_transport: Callable[[], Transport]) -> Da
                 oks.append(bool(ok))
                 errors.append(None if ok else err)
                 times.append(pd.Timestamp.now(tz="UTC"))
+                free_at[tenant] = time.monotonic() + pause
             yield pd.DataFrame({
                 "tenant_id": pdf["tenant_id"], "message_id": pdf["message_id"],
                 "stage": pdf["stage"], "ok": oks, "error": errors, "payload": pdf["payload"],
                 "sent_at": times,
             })
 
-    return payloads.select("tenant_id", "message_id", "stage", "payload").mapInPandas(
-        send, OUTCOME_SCHEMA)
+    rows = messages.select("tenant_id", "message_id", "stage", "payload", F.concat_ws(
+        ":", "tenant_id", "message_id", "stage").alias("key"), F.col("sendIntervalSeconds").alias("pause"),
+        "not_before", "slot").repartition("tenant_id").sortWithinPartitions("not_before", "tenant_id", "slot")
+    return written(rows.drop("not_before", "slot").mapInPandas(send, OUTCOME_SCHEMA))
 
 
 def template_usage(outcomes: DataFrame) -> DataFrame:
@@ -206,7 +222,7 @@ def template_usage(outcomes: DataFrame) -> DataFrame:
     """
     day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(CLINIC_ZONE), F.to_utc_timestamp(
         "sent_at", F.current_timezone()).cast("timestamp_ntz")))
-    name = F.variant_get(F.try_parse_json("payload"), "$.templateData.template.name", "variant")
+    name = F.try_variant_get(F.expr(J.parsed_sql("payload")), "$.templateData.template.name", "variant")
     text = F.when(F.schema_of_variant(name) == "STRING", F.variant_get(name, "$", "string"))
     messages = outcomes.filter(F.col("payload").isNotNull()).groupBy(
         "tenant_id", day.alias("day"), F.coalesce(F.nullif(text, F.lit("")), F.lit("-")).alias("template"),

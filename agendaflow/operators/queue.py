@@ -33,6 +33,7 @@ REMINDER, REMINDER_FALLBACK, REMINDER_NO_TEMPLATE = (
 NOT_DUE = "not_due"
 # First and last day of the appointments that each batch is about, counted from the run's day.
 WELCOME_DAYS, REMINDER_DAYS = (2, None), (0, 1)
+DUE_DAYS = (0, None)  # of either
 
 
 def as_of_literal(as_of) -> Column:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendaflow.operators import analytics as AN
 from agendaflow.operators import delivery as D
+from agendaflow.operators import gates as G
 from agendaflow.operators import ingest as I
 from agendaflow.operators import payloads as PL
 from agendaflow.operators import producer as P
+from agendaflow.operators import queue as Q
 from agendaflow.operators import throttle as TH
 from agendaflow.operators.settings import attach_settings
 from agendaflow.plans import messaging_jobs as MJ
@@ -50,10 +53,7 @@ def _complete(spark: SparkSession, path: str) -> bool:
 def sync_appointment_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next appointment_status: delivered appointments flagged for opted-in tenants."""
     run = Run(spark, source_dir)
-    t = run.tables
-    delivered = D.delivered_appointments(t.outbox, t.outcomes)
-    enabled = run.settings.filter(F.coalesce(F.col("syncAgendaWhatsappStatus"), F.lit(False)))
-    return D.sync_status(t.appointment_status, delivered, enabled.select("tenant_id"))
+    return synced(run, run.tables.outbox, run.tables.outcomes)
 
 
 def delivery_failure_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,71 +139,85 @@ def check_transport():
     return send
 
 
-def built_payloads(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Payloads of both stages of one cycle, for tenants whose send gate is open."""
-    welcome = MJ.welcome_payloads(spark, source_dir, as_of).select(
-        "tenant_id", "message_id", F.lit("welcome").alias("stage"), "payload")
-    reminder = MJ.reminder_payloads(spark, source_dir, as_of).select(
-        "tenant_id", "message_id", F.lit("reminder").alias("stage"), "payload")
+def dispatch_messages(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                      make_transport=check_transport, sleep=None) -> DataFrame:
+    """Posts every built payload of tenants with an open gate; one written outcome per message.
+
+    Messages are sent once, when this is called, welcomes first and in slot order.
+    """
     run = Run(spark, source_dir, as_of)
-    open_tenants = MJ.tenant_gates(run, as_of).filter("sends_run").select("tenant_id")
-    return welcome.unionByName(reminder).join(open_tenants, "tenant_id", "left_semi")
+    stages = [MJ.payload_rows(run, 20, stage) for stage in (PL.WELCOME_STAGE, PL.REMINDER_STAGE)]
+    sending = MJ.tenant_gates(run, as_of).filter("sends_run").select("tenant_id")
+    rows = stages[0].unionByName(stages[1]).join(sending, "tenant_id", "left_semi")
+    return D.dispatch(G.send_slots(one_each(rows), Q.as_of_literal(as_of)), make_transport, sleep)
 
 
-def dispatch_messages(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                      make_transport=check_transport) -> DataFrame:
-    """Posts every built payload through the tenant transport; one outcome per message.
+def one_each(rows: DataFrame) -> DataFrame:
+    """One row per message and stage: an appointment with several view rows is still one message."""
+    return rows.dropDuplicates(["tenant_id", "message_id", "stage"])
 
-    Returns the outcomes lazily; write them out before merging so that a
-    recomputation does not send twice.
-    """
-    return D.dispatch(built_payloads(spark, source_dir, as_of), make_transport)
+
+@dataclass
+class DeliveryPass:
+    """The tables that a delivery pass leaves, its outcomes and what it did for each tenant."""
+
+    outbox: DataFrame
+    appointment_status: DataFrame
+    outcomes: DataFrame
+    summary: DataFrame
 
 
-def delivered(run: Run, make_transport=check_transport, n: int | None = 20) -> tuple[DataFrame, DataFrame]:
-    """One delivery pass over the run's tables: the next outbox, and the outcomes that led to it.
+def delivered(run: Run, make_transport=check_transport, n: int | None = 20, sleep=None) -> DeliveryPass:
+    """One delivery pass over the run's tables.
 
     Tenants whose gate lets the producer run get their new rows first. Then,
     for tenants whose gate is open, welcomes are sent and merged, and
     reminders are chosen from the queue that the welcomes left. Short numbers
-    and failed ticket lookups count as failed without being sent. Outcomes
-    are written before anything reads them, so nothing is sent again.
+    and failed ticket lookups count as failed without being sent. Delivered
+    appointments are flagged for tenants that want it. The summary counts the
+    rows of this very pass.
     """
     t = run.tables
     gates = MJ.tenant_gates(run, run.as_of)
     frame = P.producer_frame(P.upcoming(t.appointments, run.as_of), t.outbox, run.settings, run.as_of)
-    new_rows = P.new_outbox_rows(frame, run.as_of).join(
-        gates.filter("producer_runs").select("tenant_id"), "tenant_id", "left_semi")
-    outbox = written(P.append_outbox(t.outbox, new_rows))
+    created = written(P.new_outbox_rows(frame, run.as_of).join(
+        gates.filter("producer_runs").select("tenant_id"), "tenant_id", "left_semi"))
+    outbox = written(P.append_outbox(t.outbox, created))
     sending = gates.filter("sends_run").select("tenant_id")
-    tickets = MJ.deciding_lookups(run)
-    outcomes = []
+    lookups = MJ.deciding_lookups(run)
+    selected, outcomes = [], []
     for stage in (PL.WELCOME_STAGE, PL.REMINDER_STAGE):
         due = MJ.routed_rows(run.replaced(outbox=outbox), n, (stage,)).join(sending, "tenant_id", "left_semi")
-        due = written(PL.resolve_is_closed(due, tickets))
+        selected.append(written(PL.resolve_is_closed(due, lookups)))
+        due = one_each(selected[-1])
         failed = PL.invalid_numbers(due).unionByName(PL.lookup_errors(due)).select(
             "tenant_id", "message_id", "stage", "ok", "error", F.lit(None).cast("string").alias("payload"),
             F.current_timestamp().alias("sent_at"))
         proper = due.filter((F.length("dial") >= 10) & F.col("sendable") & F.col("lookup_error").isNull())
-        # An appointment with several view rows is still one message.
-        messages = MJ.enveloped(proper.dropDuplicates(["tenant_id", "message_id"]))
-        outcomes.append(written(D.dispatch(messages, make_transport).unionByName(failed)))
+        sent = D.dispatch(G.send_slots(MJ.enveloped(proper), Q.as_of_literal(run.as_of)), make_transport, sleep)
+        outcomes.append(written(sent.unionByName(failed)))
         outbox = written(D.apply_outcomes(outbox, outcomes[-1]))
-    return outbox, outcomes[0].unionByName(outcomes[1])
+    every = outcomes[0].unionByName(outcomes[1])
+    counts = every.groupBy("tenant_id").agg(*[
+        F.count_if((F.col("stage") == stage) & (F.col("ok") == ok)).alias(f"{stage}s_{name}")
+        for stage in (PL.WELCOME_STAGE, PL.REMINDER_STAGE) for ok, name in ((True, "sent"), (False, "failed"))])
+    summary = MJ.summarized(gates, created, *selected, n).join(counts, "tenant_id", "left").fillna(
+        0, [name for name in counts.columns if name != "tenant_id"])
+    return DeliveryPass(outbox, synced(run, outbox, every), every, summary)
+
+
+def synced(run: Run, outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Next appointment_status: delivered appointments flagged for opted-in tenants."""
+    enabled = run.settings.filter(F.coalesce(F.col("syncAgendaWhatsappStatus"), F.lit(False)))
+    return D.sync_status(run.tables.appointment_status, D.delivered_appointments(outbox, outcomes),
+                         enabled.select("tenant_id"))
 
 
 def delivery_cycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                    make_transport=check_transport) -> DataFrame:
-    """One delivery pass per tenant: the cycle summary plus sent and failed counts per stage."""
+    """One delivery pass per tenant: rows created and selected, sent and failed counts per stage."""
     run = Run(spark, source_dir, as_of)
-    _, outcomes = delivered(run.replaced(outbox=I.ingest_outbox(run.tables.outbox)), make_transport)
-    summary = MJ.cycle_summary(spark, source_dir, as_of)
-    counts = outcomes.groupBy("tenant_id").agg(*[
-        F.count_if((F.col("stage") == stage) & (F.col("ok") == ok)).alias(f"{stage}s_{name}")
-        for stage in (PL.WELCOME_STAGE, PL.REMINDER_STAGE) for ok, name in ((True, "sent"), (False, "failed"))])
-    names = [c for c in counts.columns if c != "tenant_id"]
-    return summary.join(counts, "tenant_id", "left").select(
-        *summary.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in names])
+    return delivered(run.replaced(outbox=I.ingest_outbox(run.tables.outbox)), make_transport).summary
 
 
 def template_usage(spark: SparkSession, source_dir: str) -> DataFrame:

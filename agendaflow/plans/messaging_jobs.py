@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agendaflow.functions import phones as PH
 from agendaflow.operators import gates as G
 from agendaflow.operators import payloads as PL
 from agendaflow.operators import producer as P
@@ -50,7 +51,7 @@ def routed_rows(run: Run, n: int | None, stages: tuple[str, ...] = (PL.WELCOME_S
 def template_parameters(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int | None = 20,
                         clinic_address: tuple[str, str, str, str] = PL.NO_ADDRESS) -> DataFrame:
     """Ordered, cleaned body parameters of every due welcome and reminder, one row per item."""
-    q = Run(spark, source_dir, as_of).queue()
+    q = Run(spark, source_dir, as_of).queue(days=Q.DUE_DAYS)
     rows = PL.with_parameters(batch_rows(q, PL.WELCOME_STAGE, n), PL.WELCOME_STAGE).unionByName(
         PL.with_parameters(batch_rows(q, PL.REMINDER_STAGE, n), PL.REMINDER_STAGE, clinic_address))
     return PL.explode_parameters(rows)
@@ -77,8 +78,9 @@ def enveloped(rows: DataFrame) -> DataFrame:
         "payload": PL.envelope(F.col("dial"), F.col("is_closed"), template, F.col("parameters"), link)})
 
 
-def _payload_rows(run: Run, n: int | None, stage: str,
-                  clinic_address: tuple[str, str, str, str] = PL.NO_ADDRESS) -> DataFrame:
+def payload_rows(run: Run, n: int | None, stage: str,
+                 clinic_address: tuple[str, str, str, str] = PL.NO_ADDRESS) -> DataFrame:
+    """Due rows of a stage that can be sent, with their settings and envelope."""
     rows = PL.resolve_is_closed(routed_rows(run, n, (stage,), clinic_address), deciding_lookups(run))
     return enveloped(rows.filter((F.length("dial") >= 10) & F.col("sendable")))
 
@@ -86,7 +88,7 @@ def _payload_rows(run: Run, n: int | None, stage: str,
 def welcome_payloads(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                      n: int | None = 20) -> DataFrame:
     """JSON envelope of every due welcome of tenants with a welcome template."""
-    rows = _payload_rows(Run(spark, source_dir, as_of), n, PL.WELCOME_STAGE)
+    rows = payload_rows(Run(spark, source_dir, as_of), n, PL.WELCOME_STAGE)
     return rows.select("tenant_id", "rank", "message_id", F.col("dial").alias("number"), "is_closed", "template",
                        "payload")
 
@@ -94,7 +96,7 @@ def welcome_payloads(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 def reminder_payloads(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, n: int | None = 20,
                       clinic_address: tuple[str, str, str, str] = PL.NO_ADDRESS) -> DataFrame:
     """JSON envelope of every due reminder; welcome template as fallback, optional button."""
-    rows = _payload_rows(Run(spark, source_dir, as_of), n, PL.REMINDER_STAGE, clinic_address)
+    rows = payload_rows(Run(spark, source_dir, as_of), n, PL.REMINDER_STAGE, clinic_address)
     return rows.select("tenant_id", "rank", "message_id", F.col("dial").alias("number"), "is_closed", "template",
                        "shape", "payload")
 
@@ -177,27 +179,23 @@ def route_templates(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.route_templates(run.settings.filter(F.col("error").isNull()))
 
 
-def cycle_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per tenant, what one delivery cycle would do at ``as_of``."""
-    run = Run(spark, source_dir, as_of)
-    t = run.tables
-    gated = tenant_gates(run, as_of)
-    frame = P.producer_frame(P.upcoming(t.appointments, as_of), t.outbox, run.settings, as_of)
-    created = P.new_outbox_rows(frame, as_of).groupBy("tenant_id").agg(
-        F.count(F.lit(1)).alias("_created"))
-    q = run.queue()
-    welcomes = Q.welcome_batch(q, 20).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_w"))
-    reminders = Q.reminder_batch(q, 20).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_r"))
-    joined = gated.join(created, "tenant_id", "left").join(welcomes, "tenant_id", "left").join(
-        reminders, "tenant_id", "left")
+def summarized(gated: DataFrame, created: DataFrame, welcomes: DataFrame, reminders: DataFrame,
+               n: int | None = 20) -> DataFrame:
+    """Per tenant of ``gated``, the rows created and selected in one cycle, and what limits it.
+
+    Rows count only where the tenant's gate, producer and templates let that step run.
+    """
+    joined = gated
+    for rows, name in ((created, "_created"), (welcomes, "_w"), (reminders, "_r")):
+        joined = joined.join(rows.groupBy("tenant_id").agg(F.count(F.lit(1)).alias(name)), "tenant_id", "left")
     welcome_tpl = F.coalesce(F.col("templateNewSchedule"), F.lit("")) != ""
     reminder_tpl = F.coalesce(F.col("templateReminder"), F.lit("")) != ""
     is_open = F.col("gate") == G.OPEN
-    created_n = F.when(F.col("producer_runs") & F.coalesce(F.col("queueProducerEnabled"), F.lit(False)),
-                       F.coalesce(F.col("_created"), F.lit(0))).otherwise(F.lit(0))
-    w_n = F.when(is_open & welcome_tpl, F.coalesce(F.col("_w"), F.lit(0))).otherwise(F.lit(0))
-    r_n = F.when(is_open & (welcome_tpl | reminder_tpl), F.coalesce(F.col("_r"), F.lit(0))).otherwise(
-        F.lit(0))
+
+    def counted(name: str, runs) -> F.Column:
+        return F.when(runs, F.coalesce(F.col(name), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+
+    w_n, r_n = counted("_w", is_open & welcome_tpl), counted("_r", is_open & (welcome_tpl | reminder_tpl))
     notes = F.concat_ws(
         "; ",
         F.when(~welcome_tpl, F.lit("welcome_template_missing")),
@@ -205,30 +203,41 @@ def cycle_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
         F.when(welcome_tpl & ~reminder_tpl, F.lit("reminder_fallback")),
     )
     return joined.select(
-        "tenant_id", "gate", created_n.cast("bigint").alias("created"),
-        w_n.cast("bigint").alias("welcomes_selected"),
-        r_n.cast("bigint").alias("reminders_selected"),
-        (w_n == 20).alias("welcome_batch_full"), (r_n == 20).alias("reminder_batch_full"),
-        notes.alias("notes"))
+        "tenant_id", "gate",
+        counted("_created", F.col("producer_runs") & F.coalesce(F.col("queueProducerEnabled"), F.lit(False))).alias("created"),
+        w_n.alias("welcomes_selected"), r_n.alias("reminders_selected"),
+        F.coalesce(w_n == F.lit(n), F.lit(False)).alias("welcome_batch_full"),
+        F.coalesce(r_n == F.lit(n), F.lit(False)).alias("reminder_batch_full"), notes.alias("notes"))
+
+
+def cycle_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per tenant, what one delivery cycle would do at ``as_of``."""
+    run = Run(spark, source_dir, as_of)
+    t = run.tables
+    frame = P.producer_frame(P.upcoming(t.appointments, as_of), t.outbox, run.settings, as_of)
+    return summarized(tenant_gates(run, as_of), P.new_outbox_rows(frame, as_of),
+                      Q.welcome_batch(run.queue(days=Q.WELCOME_DAYS), 20),
+                      Q.reminder_batch(run.queue(days=Q.REMINDER_DAYS), 20))
 
 
 def missing_ticket_lookups(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Dial numbers of due messages needing a ticket lookup that has no stored response."""
     run = Run(spark, source_dir, as_of)
-    q = run.queue()
-    rows = PL.with_parameters(batch_rows(q, PL.WELCOME_STAGE, None), PL.WELCOME_STAGE).unionByName(
-        PL.with_parameters(batch_rows(q, PL.REMINDER_STAGE, None), PL.REMINDER_STAGE))
-    rows = rows.filter(F.col("useTicketOpenForIsClosed") & (F.length("dial") >= 10))
-    known = run.tables.ticket_responses.select("tenant_id", F.col("number").alias("dial")).distinct()
-    return rows.join(known, ["tenant_id", "dial"], "left_anti").groupBy(
-        "tenant_id", F.col("dial").alias("number")).agg(F.count(F.lit(1)).alias("messages"))
+    q = run.queue(days=Q.DUE_DAYS).filter("useTicketOpenForIsClosed")
+    due = Q.welcome_rows(q).select("tenant_id", "phone", "normalizeBrazilMobileNinthDigit").unionAll(
+        Q.reminder_rows(q).select("tenant_id", "phone", "normalizeBrazilMobileNinthDigit"))
+    rows = due.select("tenant_id", PH.dial_number(F.col("phone"), F.col("normalizeBrazilMobileNinthDigit")).alias(
+        "number")).filter(F.length("number") >= 10)
+    known = run.tables.ticket_responses.select("tenant_id", "number").distinct()
+    return rows.join(known, ["tenant_id", "number"], "left_anti").groupBy("tenant_id", "number").agg(
+        F.count(F.lit(1)).alias("messages"))
 
 
 def test_cohort_preview(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per tenant, welcomes, reminders and producer candidates with test mode forced on."""
     run = Run(spark, source_dir, as_of)
     forced = {"testModeEnabled": True}
-    q = run.queue(forced)
+    q = run.queue(forced, Q.DUE_DAYS)
     welcomes = Q.welcome_rows(q).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("welcomes"))
     reminders = Q.reminder_rows(q).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("reminders"))
     frame = P.producer_frame(P.upcoming(run.tables.appointments, as_of), run.tables.outbox, run.settings, as_of,

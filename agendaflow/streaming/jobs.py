@@ -229,7 +229,7 @@ def stream_outbox(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
         prev_outbox = ST.latest(spark, outbox_root, first_outbox.schema)
         outbox = prev_outbox if prev_outbox is not None else first_outbox
         now = run.replaced(appointments=appointments, outbox=outbox)
-        ST.commit(spark, outbox_root, batch_id, delivered(now, make_transport)[0])
+        ST.commit(spark, outbox_root, batch_id, delivered(now, make_transport).outbox)
 
     ST.run_available_now(feed(spark, feed_dir or source_dir, "bookings", max_files), process,
                          os.path.join(root, "checkpoint"))
