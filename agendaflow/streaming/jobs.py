@@ -20,6 +20,7 @@ from agendaflow.operators import delivery as D
 from agendaflow.operators import ingest as I
 from agendaflow.operators import requests as R
 from agendaflow.operators import throttle as TH
+from agendaflow.operators.due import due_reminders
 from agendaflow.plans.common import DEFAULT_AS_OF, Run
 from agendaflow.plans.delivery_jobs import check_transport, delivered
 from agendaflow.sources.tables import APPOINTMENT_COLUMNS, SCHEMAS
@@ -185,13 +186,13 @@ def stream_throttle_notices(spark: SparkSession, source_dir: str, feed_dir: str
     Each batch is limited in time chunks spread over all tasks; only the last
     kept notice of each (tenant, kind) is carried to the next batch.
     """
-    root = ST.job_root(spark, "limited_notices", feed_dir or source_dir)
+    root = ST.job_root(spark, "limited_notices", feed_dir or source_dir, gap=gap_seconds)
     kept_root, last_root = os.path.join(root, "kept"), os.path.join(root, "last")
     gap = datetime.timedelta(seconds=gap_seconds)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         last = ST.latest(spark, last_root, TH.KEPT)
-        ST.commit(spark, kept_root, batch_id, limited_notices(batch, last, gap))
+        ST.append(spark, kept_root, batch_id, limited_notices(batch, last, gap))
         kept = ST.latest(spark, kept_root, TH.KEPT)
         if last is not None:
             kept = kept.unionByName(last)
@@ -200,21 +201,26 @@ def stream_throttle_notices(spark: SparkSession, source_dir: str, feed_dir: str
 
     ST.run_available_now(feed(spark, feed_dir or source_dir, "notices", max_files), process,
                          os.path.join(root, "checkpoint"))
-    batches = [os.path.join(kept_root, f"batch={i}") for i in ST.committed_batches(spark, kept_root)]
-    return spark.read.schema(TH.KEPT).parquet(*batches) if batches else spark.createDataFrame([], TH.KEPT)
+    return ST.appended(spark, kept_root, TH.KEPT)
 
 
 def stream_outbox(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                   feed_dir: str | None = None, max_files: int | None = None,
-                  make_transport=check_transport) -> DataFrame:
+                  make_transport=check_transport, clock=None, seconds: float = 10,
+                  batches: int | None = None) -> DataFrame:
     """Keeps the outbox current as bookings arrive: each batch upserts the appointments and runs a
     delivery cycle on the outbox that the batch before left. Returns the outbox snapshot.
 
-    A batch that fails after sending is run again and may send again.
+    With a ``clock``, a function that tells the local time, the job goes on for
+    so many ``batches`` or until it is stopped. It runs a cycle every ``seconds``
+    at the clock's time, also when no booking arrives. Without one, it takes what
+    is there and stops. A batch that fails after sending is run again; its
+    messages have the same keys then.
     """
     run = Run(spark, source_dir, as_of)
-    root = ST.job_root(spark, "outbox", feed_dir or source_dir)
+    root = ST.job_root(spark, "outbox", feed_dir or source_dir, as_of="clock" if clock else as_of)
     appt_root = os.path.join(root, "appointments")
+    status_root = os.path.join(root, "appointment_status")
     outbox_root = os.path.join(root, "outbox")
     appt_schema = initial_appointments(run).schema
     first_outbox = I.ingest_outbox(run.tables.outbox)
@@ -223,15 +229,66 @@ def stream_outbox(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
         if batch_id in ST.committed_batches(spark, outbox_root):
             return
         prev = ST.latest(spark, appt_root, appt_schema)
-        current = upsert_bookings(prev if prev is not None else initial_appointments(run), batch)
-        ST.commit(spark, appt_root, batch_id, current)
-        appointments = ST.latest(spark, appt_root, appt_schema).select(*APPOINTMENT_COLUMNS)
-        prev_outbox = ST.latest(spark, outbox_root, first_outbox.schema)
-        outbox = prev_outbox if prev_outbox is not None else first_outbox
-        now = run.replaced(appointments=appointments, outbox=outbox)
-        ST.commit(spark, outbox_root, batch_id, delivered(now, make_transport).outbox)
-
-    ST.run_available_now(feed(spark, feed_dir or source_dir, "bookings", max_files), process,
-                         os.path.join(root, "checkpoint"))
-    final = ST.latest(spark, outbox_root, first_outbox.schema)
-    return final if final is not None else first_outbox
+        arrived = batch.filter("booking_id IS NOT NULL")
+        if prev is None or not arrived.isEmpty():
+            ST.commit(spark, appt_root, batch_id, upsert_bookings(
+                prev if prev is not None else initial_appointments(run), arrived))
+        now = Run(spark, source_dir, clock() if clock else as_of).replaced(
+            appointments=ST.latest(spark, appt_root, appt_schema).select(*APPOINTMENT_COLUMNS),
+            appointment_status=_or(ST.latest(spark, status_root, SCHEMAS["appointment_status"]),
+                                   run.tables.appointment_status),
+            outbox=_or(ST.latest(spark, outbox_root, first_outbox.schema), first_outbox))
+        done = delivered(now, make_transport)
+        ST.commit(spark, status_root, batch_id, done.appointment_status)
+        ST.commit(spark, outbox_root, batch_id, done.outbox)
+
+    bookings, checkpoint = feed(spark, feed_dir or source_dir, "bookings", max_files), os.path.join(root, "checkpoint")
+    if clock:
+        ST.run_live(ST.with_heartbeat(bookings), process, checkpoint, seconds, batches)
+    else:
+        ST.run_available_now(bookings, process, checkpoint)
+    return _or(ST.latest(spark, outbox_root, first_outbox.schema), first_outbox)
+
+
+def _or(found: DataFrame | None, other: DataFrame) -> DataFrame:
+    return other if found is None else found
+
+
+RELEASED = "tenant_id long, appointment_id long, due_at timestamp_ntz, booking_id long, appointment_ts timestamp_ntz"
+
+
+def stream_due_reminders(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, feed_dir: str | None = None,
+                         max_files: int | None = None, release=None, clock=None, seconds: float = 10,
+                         batches: int | None = None) -> DataFrame:
+    """Each appointment whose reminder fell due up to ``as_of``, from the booking feed read as a stream.
+
+    Every version of a booking is kept, so one that arrives late takes its
+    place among the others, and the result is the same in whatever order and
+    batches they come. With a ``clock``, the job goes on like ``stream_outbox``
+    and hands ``release`` the reminders that fell due since the last batch, at
+    most one for an appointment, also when no booking arrives.
+    """
+    root = ST.job_root(spark, "due_reminders", feed_dir or source_dir)
+    checkpoint = os.path.join(root, "checkpoint-live" if clock else "checkpoint")
+    seen_root, released_root = os.path.join(root, "live" if clock else "seen"), os.path.join(root, "released")
+    schema = SCHEMAS["bookings"]
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        ST.append(spark, seen_root, batch_id, batch.filter("booking_id IS NOT NULL"))
+
+    def keep_and_release(batch: DataFrame, batch_id: int) -> None:
+        keep(batch, batch_id)
+        now = clock()
+        due = due_reminders(ST.appended(spark, seen_root, schema), now)
+        before = ST.appended(spark, released_root, RELEASED)
+        new = due.join(before, ["tenant_id", "appointment_id"], "left_anti")
+        ST.append(spark, released_root, batch_id, new)
+        if release:
+            release(ST.latest(spark, released_root, RELEASED))
+
+    bookings = feed(spark, feed_dir or source_dir, "bookings", max_files)
+    if clock:
+        ST.run_live(ST.with_heartbeat(bookings), keep_and_release, checkpoint, seconds, batches)
+        return ST.appended(spark, released_root, RELEASED)
+    ST.run_available_now(bookings, keep, checkpoint)
+    return due_reminders(ST.appended(spark, seen_root, schema), as_of)
