@@ -138,6 +138,13 @@ def instant_text(ts: Column) -> Column:
                     F.rpad(F.substring(text, 21, 3), 3, "0"), F.lit("Z"))
 
 
+def plain_number_sql(text: str, kind: str) -> str:
+    """SQL for the ``text`` of a value, where doubles from 1e-6 to below 1e21 are written without an exponent."""
+    size = f"abs(try_cast({text} AS DOUBLE))"
+    return (f"CASE WHEN {kind} = 'DOUBLE' AND {text} LIKE '%E%' AND {size} >= 1e-6 AND {size} < 1e21 "
+            f"THEN CAST(CAST({text} AS DECIMAL(38,16)) AS STRING) ELSE {text} END")
+
+
 def number_text(v: Column) -> Column:
     """A JSON number written the way JavaScript prints it (``8.90`` -> ``8.9``, ``8.0`` -> ``8``)."""
     s = F.try_variant_get(v, "$", "string")

@@ -129,7 +129,7 @@ def describe_value(df: DataFrame, v: str, keep: list[str]) -> DataFrame:
     described = df.selectExpr(
         *keep,
         f"schema_of_variant({v}) AS k",
-        f"try_variant_get({v}, '$', 'string') AS s",
+        f"{J.plain_number_sql(f"try_variant_get({v}, '$', 'string')", f'schema_of_variant({v})')} AS s",
         f"CASE WHEN schema_of_variant({v}) LIKE 'ARRAY%' THEN "
         f"array_join(try_variant_get({v}, '$', 'array<string>'), ',', '') END AS a",
     )
