@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,27 +28,6 @@ def apply_delivery_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.apply_outcomes(I.ingest_outbox(t.outbox), t.outcomes)
 
 
-def write_outbox_batch(spark: SparkSession, outbox: DataFrame, outcomes: DataFrame,
-                       target_root: str, batch_id: str) -> str:
-    """Merges one batch of outcomes and writes the snapshot to ``<target_root>/batch=<id>``.
-
-    A batch whose snapshot is already complete is skipped, so a retried run
-    never applies the same batch twice. Returns the snapshot location.
-    """
-    target = os.path.join(target_root, f"batch={batch_id}")
-    if _complete(spark, target):
-        return target
-    D.apply_outcomes(outbox, outcomes).write.mode("overwrite").parquet(target)
-    return target
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def sync_appointment_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next appointment_status: delivered appointments flagged for opted-in tenants."""
     run = Run(spark, source_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from agendaflow.operators import contacts as C
@@ -34,9 +34,15 @@ def outbox_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.outbox_quarantine(Run(spark, source_dir).tables.outbox)
 
 
-def write_snapshot(df: DataFrame, target: str) -> None:
-    """Writes a snapshot table as Parquet; the target folder is replaced as a whole."""
-    df.write.mode("overwrite").parquet(target)
+def save_enqueued(spark: SparkSession, source_dir: str, target: str, as_of=DEFAULT_AS_OF) -> int:
+    """Writes the next outbox to the new folder ``target`` and returns how many rows the producer created.
+
+    The rows are counted while they are written, so nothing is read twice.
+    """
+    created = Observation()
+    new_rows = enqueue_appointments(spark, source_dir, as_of).observe(created, F.count(F.lit(1)).alias("rows"))
+    P.append_outbox(Run(spark, source_dir, as_of).tables.outbox, new_rows).write.parquet(target)
+    return created.get["rows"]
 
 
 def contact_phones(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,10 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from agendaflow.operators import audit as A
-from agendaflow.operators import delivery as D
 from agendaflow.operators import ingest as I
 from agendaflow.operators import requests as R
 from agendaflow.operators import throttle as TH
@@ -24,6 +22,7 @@ from agendaflow.operators.due import due_reminders
 from agendaflow.plans.common import DEFAULT_AS_OF, Run
 from agendaflow.plans.delivery_jobs import check_transport, delivered
 from agendaflow.sources.tables import APPOINTMENT_COLUMNS, SCHEMAS
+from agendaflow.streaming import partitions as PT
 from agendaflow.streaming import state as ST
 
 CURRENT_COLUMNS = APPOINTMENT_COLUMNS + ["changed_at", "booking_id"]
@@ -86,45 +85,24 @@ def stream_bookings_upsert(spark: SparkSession, source_dir: str, feed_dir: str |
     return final if final is not None else initial_appointments(run)
 
 
-def _decided_schema():
-    return T.StructType([
-        T.StructField("tenant_id", T.LongType()), T.StructField("message_id", T.LongType()),
-        T.StructField("stage", T.StringType()), T.StructField("sent_at", T.TimestampType()),
-        T.StructField("ok", T.BooleanType()), T.StructField("error", T.StringType()),
-        T.StructField("payload", T.StringType()),
-    ])
-
-
 def stream_outcomes_merge(spark: SparkSession, source_dir: str, feed_dir: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Queue flags after merging delivery outcomes that arrive as a stream.
 
-    The deciding outcome per (tenant, message, stage) is kept as state, so a
-    late older outcome never overrides a newer one and a redelivered row
-    applies once; the queue snapshot is rewritten from the state after each
-    batch.
+    Each batch writes only the parts of the queue that its messages lie in. A
+    late older outcome never overrides a newer one, and a redelivered row applies once.
     """
     run = Run(spark, source_dir)
     root = ST.job_root(spark, "outcomes_merge", feed_dir or source_dir)
-    decided_root = os.path.join(root, "decided")
-    outbox_root = os.path.join(root, "outbox")
-    base_outbox = I.ingest_outbox(run.tables.outbox)
+    outbox = I.ingest_outbox(run.tables.outbox)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = ST.latest(spark, decided_root, _decided_schema())
-        rows = D.deciding_outcomes(batch.select(*SCHEMAS["outcomes"].fieldNames()))
-        rows = rows.select(*_decided_schema().fieldNames())
-        if prev is not None:
-            rows = D.deciding_outcomes(prev.unionByName(rows))
-        ST.commit(spark, decided_root, batch_id, rows)
-        decided = ST.latest(spark, decided_root, _decided_schema())
-        ST.commit(spark, outbox_root, batch_id, D.apply_outcomes(base_outbox, decided))
+        PT.merge_outcomes(spark, root, batch_id, outbox, batch)
 
     ST.run_available_now(feed(spark, feed_dir or source_dir, "outcomes", max_files), process,
                          os.path.join(root, "checkpoint"))
-    final = ST.latest(spark, outbox_root, base_outbox.schema)
-    snapshot = final if final is not None else base_outbox
-    return snapshot.select("tenant_id", "message_id", "sent_flag", "reminded_flag", "has_error")
+    return PT.merged_outbox(spark, root, outbox).select(
+        "tenant_id", "message_id", "sent_flag", "reminded_flag", "has_error")
 
 
 def stream_settings_requests(spark: SparkSession, source_dir: str, feed_dir: str | None = None,

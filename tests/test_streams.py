@@ -5,9 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from agendaflow.operators import delivery as D
 from agendaflow.operators.due import due_reminders
+from agendaflow.plans import outbox_jobs
 from agendaflow.sources.tables import SCHEMAS
 from agendaflow.streaming import jobs as SJ
+from agendaflow.streaming import partitions as PT
 from agendaflow.streaming import state as ST
 
 
@@ -81,6 +84,39 @@ def test_another_gap_gives_another_answer(spark, tmp_path):
     assert kept == [7, 2, 7]
 
 
+def same(a, b):
+    return a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+
+
+def test_outcomes_in_parts_give_the_queue_of_one_merge(spark, sf001, tmp_path):
+    os.symlink(f"{sf001}/outbox.parquet", tmp_path / "outbox.parquet")
+    outcomes = spark.read.parquet(f"{sf001}/outcomes.parquet")
+    for part in range(3):  # each with attempts older than those before
+        outcomes.filter(F.pmod(F.xxhash64("sent_at"), F.lit(3)) == part).coalesce(1).write.parquet(
+            str(tmp_path / f"outcomes{part}.parquet"))
+        got = SJ.stream_outcomes_merge(spark, str(tmp_path), max_files=1)
+    want = D.apply_outcomes(SJ.I.ingest_outbox(spark.read.parquet(f"{sf001}/outbox.parquet")), outcomes)
+    assert same(got, want.select(got.columns))
+
+
+def test_a_merge_writes_only_the_parts_that_it_changes(spark, sf001, tmp_path):
+    outbox = SJ.I.ingest_outbox(spark.read.parquet(f"{sf001}/outbox.parquet"))
+    outcomes = spark.read.parquet(f"{sf001}/outcomes.parquet")
+    tenants = [row.tenant_id for row in outcomes.select("tenant_id").distinct().orderBy("tenant_id").collect()]
+    PT.merge_outcomes(spark, str(tmp_path), 0, outbox, outcomes)
+    files = {path: path.stat().st_mtime_ns for path in (tmp_path / "outbox").rglob("*.parquet")}
+    PT.merge_outcomes(spark, str(tmp_path), 1, outbox, outcomes.filter(F.col("tenant_id") == tenants[0]).limit(1))
+    assert {path: path.stat().st_mtime_ns for path in files} == files
+    assert [name for name in os.listdir(tmp_path / "outbox/batch=1") if "=" in name] == [f"tenant_id={tenants[0]}"]
+    assert same(PT.merged_outbox(spark, str(tmp_path), outbox), D.apply_outcomes(outbox, outcomes))
+
+
+def test_created_rows_are_counted_while_they_are_written(spark, sf001, tmp_path):
+    created = outbox_jobs.save_enqueued(spark, sf001, str(tmp_path / "next"))
+    assert created == outbox_jobs.enqueued_count(spark, sf001).agg(F.sum("created")).first()[0] > 0
+    assert same(spark.read.parquet(str(tmp_path / "next")), outbox_jobs.enqueued_outbox(spark, sf001))
+
+
 def test_replaced_snapshots_are_removed(spark, tmp_path):
     for batch in range(10):
         ST.commit(spark, str(tmp_path / "table"), batch, spark.range(batch))
