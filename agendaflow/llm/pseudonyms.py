@@ -20,6 +20,8 @@ rows are kept.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,7 @@ _GROUPED = rf"(?<!\d[ -]){_CARD}(?![ -]\d)|(?=2[2-7]|[3-6]){_CARD}"
 # All dates of 1800 to 2199, a whole cycle of the calendar: 189 * 773 days.
 _FIRST_DAY = "1800-01-01"
 _DAYS = (189, 773)
+_MOST_STEPS = 100  # three in five dates lie after the 12th of a month, so this many never pass without one
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -149,17 +152,36 @@ def _ip(text: Column, key: str) -> Column:
     return F.when(F.array_max(parts) < 256, _with(pair, joined))
 
 
-def _date(text: Column, key: str) -> Column:
+def _moved_day(day: Column, key: str) -> Column:
+    """The date that a day, counted from the first, is permuted to."""
     highs, lows = (F.lit(n).cast("long") for n in _DAYS)
-    new = F.lit(None).cast("string")
-    for form in ("MM/dd/yyyy", "dd/MM/yyyy", "yyyy-MM-dd"):
-        day = F.datediff(F.try_to_timestamp(text, F.lit(form)).cast("date"), F.lit(_FIRST_DAY).cast("date"))
-        pair = permuted(F.floor(day / lows), F.pmod(day, lows), highs, lows, key)
-        moved = _with(pair, lambda pair: F.date_add(
-            F.lit(_FIRST_DAY).cast("date"), (pair["high"] * lows + pair["low"]).cast("int")))
-        new = F.when(F.length(text).eqNullSafe(len(form)) & day.between(0, _DAYS[0] * _DAYS[1] - 1),
-                     F.date_format(moved, form)).otherwise(new)
-    return new
+    return _with(permuted(F.floor(day / lows), F.pmod(day, lows), highs, lows, key), lambda pair: F.date_add(
+        F.lit(_FIRST_DAY).cast("date"), (pair["high"] * lows + pair["low"]).cast("int")))
+
+
+def _days(date: Column) -> Column:
+    return F.datediff(date, F.lit(_FIRST_DAY).cast("date"))
+
+
+def _date(text: Column, key: str) -> Column:
+    """Dates with slashes are read day first where that gives a date.
+
+    All others are month first with a day after the 12th. They are permuted
+    until the result is such a date too, so no two texts get the same pseudonym.
+    """
+    def read(form: str) -> Column:
+        day = _days(F.try_to_timestamp(text, F.lit(form)).cast("date"))
+        return F.when(F.length(text).eqNullSafe(len(form)) & day.between(0, _DAYS[0] * _DAYS[1] - 1), day)
+
+    def month_first(day: Column) -> Column:
+        start = F.struct(F.lit(False).alias("found"), F.date_add(F.lit(_FIRST_DAY).cast("date"), day).alias("date"))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_MOST_STEPS)), start, lambda state, _: F.when(
+            state["found"], state).otherwise(_with(_moved_day(_days(state["date"]), key), lambda date: F.struct(
+                (F.dayofmonth(date) > 12).alias("found"), date.alias("date")))))["date"]
+
+    return F.coalesce(F.date_format(_moved_day(read("yyyy-MM-dd"), key), "yyyy-MM-dd"),
+                      F.date_format(_moved_day(read("dd/MM/yyyy"), key), "dd/MM/yyyy"),
+                      F.date_format(month_first(read("MM/dd/yyyy")), "MM/dd/yyyy"))
 
 
 def _email(text: Column, key: str) -> Column:
@@ -193,7 +215,7 @@ def _private_line(line: Column, key: str) -> Column:
     return F.when(line.rlike(_CARD), _with(_cards(line), around)).otherwise(private(line))
 
 
-def pseudonymized(docs: DataFrame, key: str = EXAMPLE_KEY) -> DataFrame:
+def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text``. Keep ``key`` secret, and the same for texts to be linked."""
     text = F.col("text")
     # No personal data spans lines, and a line is short enough to look for each of its card numbers.
@@ -203,6 +225,11 @@ def pseudonymized(docs: DataFrame, key: str = EXAMPLE_KEY) -> DataFrame:
     return docs.withColumn("text", new)
 
 
+def secret_key() -> str:
+    """The key in the environment variable PSEUDONYM_KEY, or an example that is no secret."""
+    return os.environ.get("PSEUDONYM_KEY", EXAMPLE_KEY)
+
+
 def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row of a folder's ``documents`` table with pseudonyms in its text."""
-    return pseudonymized(spark.read.parquet(f"{source_dir}/documents.parquet")).select("doc_id", "text")
+    return pseudonymized(spark.read.parquet(f"{source_dir}/documents.parquet"), secret_key()).select("doc_id", "text")

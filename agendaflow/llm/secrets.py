@@ -27,6 +27,7 @@ _ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["
 _LEAST_ASSIGNED = 8
 _PATTERNS = {ASSIGN: _ASSIGNED, ACCESS: r"AKIA[A-Z0-9]{12,}", HEX: r"[0-9a-f]{32,}"}
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
+LEDGER = f"blob binary, rule_version string, spans {_SPANS}"
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -80,6 +81,20 @@ def reported(versions: DataFrame, ledger: DataFrame, rule_version: str = RULE_VE
     return _versions(versions).select("path", "blob").join(known, "blob").select("path", "blob", "spans")
 
 
+def reported_with_ledger(versions: DataFrame, folder: str, rule_version: str = RULE_VERSION) -> DataFrame:
+    """The report of ``versions``, with a ledger that stays in ``folder`` from one run to the next.
+
+    Only texts that no run has scanned under these rules are scanned and added.
+    """
+    spark = versions.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    ledger = None
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        ledger = spark.read.schema(LEDGER).parquet(folder)
+    scanned(versions, ledger, rule_version).write.mode("append").parquet(folder)
+    return reported(versions, spark.read.schema(LEDGER).parquet(folder), rule_version)
+
+
 def _listed(spans: Column) -> Column:
     kinds = F.array(*[F.lit(kind) for kind in KINDS])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(

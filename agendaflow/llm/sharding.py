@@ -95,6 +95,16 @@ def sharded(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE)
     return rank_all(placed, ["shard"], order, [spread], "slot").withColumn("slot", F.col("slot") - 1)
 
 
+def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, tolerance: float = TOLERANCE) -> None:
+    """Writes all columns of ``docs`` to the new ``folder``, one ``shard=<n>`` folder for each shard.
+
+    The texts move in a single exchange. Each shard is written by several tasks
+    where Spark finds it too large for one.
+    """
+    starts = boundaries(written(docs.select(text_size().alias("size"), sort_key().alias("key"))), shards, tolerance)
+    docs.withColumn("shard", shard_of(sort_key(), starts)).hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each row of a folder's ``documents`` table lies when its bytes are split evenly."""
     placed = sharded(spark.read.parquet(f"{source_dir}/documents.parquet"))

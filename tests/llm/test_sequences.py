@@ -91,7 +91,7 @@ def test_pseudonyms_keep_formats_and_links(spark, odd_docs):
     assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}, " + card[1], new[1]) and "555-4544" not in new[1]
     assert re.fullmatch(r"[\d.]+ user\d+@mail\.example\.com \d\d/\d\d/\d{4}", new[2]) and "22.102" not in new[2]
     assert new[3:] == [kept, None, ""]
-    assert pseudonyms.pseudonymized(odd_docs).exceptAll(odd_docs).count() == 0
+    assert pseudonyms.pseudonymized(odd_docs, "k").exceptAll(odd_docs).count() == 0
 
 
 def test_numbers_beside_each_other_get_their_own_pseudonyms(spark):
@@ -110,6 +110,16 @@ def test_numbers_beside_each_other_get_their_own_pseudonyms(spark):
     assert new[-2:] == texts[-2:]
 
 
+def test_different_dates_get_different_pseudonyms(spark):
+    days = spark.sql("SELECT explode(sequence(date'2020-01-01', date'2027-12-31')) AS day")
+    dates = days.select(F.explode(F.array(*[F.date_format("day", form) for form in (
+        "yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")])).alias("text")).distinct()
+    new = pseudonyms.pseudonymized(dates, "k").cache()
+    assert new.distinct().count() == dates.count() > 6000
+    assert new.filter("NOT text RLIKE '^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})$'").count() == 0
+    assert new.join(dates, "text").count() < 0.05 * dates.count()
+
+
 def test_phone_numbers_in_groups_of_two_digits_get_pseudonyms(spark):
     # Made-up phone numbers.
     texts = ["+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "+32 470 12 34 56"]
