@@ -52,7 +52,8 @@ def test_ticket_error_bodies(spark):
     bodies = ['{"b":1,"a":{"d":2,"c":3}}', "plain \"text\"", "false", '{"error":"ERR_TICKET_NOT_FOUND"}', None]
     lookups = spark.createDataFrame([(1, str(i), AT, False, b) for i, b in enumerate(bodies)],
                                     "tenant_id bigint, number string, fetched_at timestamp, http_ok boolean, body string")
-    out = TK.ticket_status(lookups, lambda df: df.withColumn("showticketUrl", F.lit("https://example.invalid")))
+    out = TK.ticket_status(lookups, lambda df: df.withColumns({
+        "showticketUrl": F.lit("https://example.invalid"), "partnerbotUrl": F.lit("")}))
     got = {r.number: (r.is_closed, r.error) for r in out.collect()}
     assert got == {"0": (None, bodies[0]), "1": (None, '"plain \\"text\\""'), "2": (None, TK.LOOKUP_FAILED),
                    "3": (True, None), "4": (None, TK.LOOKUP_FAILED)}
