@@ -80,6 +80,19 @@ def confirmation_link(appointment_id: Column, as_of: Column) -> Column:
     return F.base64(F.encode(token, "UTF-8"))
 
 
+def clock_time(time_text: Column) -> Column:
+    """``HH:mm`` of a text that reads ``H:mm`` or ``H:mm:ss`` between spaces, NULL for any other."""
+    pattern = r"^ *([01]?[0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9])? *$"
+    return F.when(time_text.rlike(pattern), F.concat_ws(
+        ":", F.lpad(F.regexp_extract(time_text, pattern, 1), 2, "0"), F.regexp_extract(time_text, pattern, 2)))
+
+
+def day_first_date(text: Column) -> Column:
+    """The date of a ``dd/MM/yyyy`` text, NULL where it is none."""
+    pattern = "^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$3-$2-$1").try_cast("date"))
+
+
 def appointment_instant(appointment_ts: Column, time_text: Column) -> Column:
     """Day plus the trimmed time text when it reads ``H:mm`` or ``H:mm:ss`` (hour 0-23).
 

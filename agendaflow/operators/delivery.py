@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,16 +121,21 @@ def duplicate_deliveries(outcomes: DataFrame) -> DataFrame:
     ).filter(F.col("_times") >= 2).drop("_times")
 
 
+def body_texts(payload: Column) -> Column:
+    """The body parameters of a parsed payload, an empty array without any."""
+    components = F.try_variant_get(payload, "$.templateData.template.components", "array<variant>")
+    body = F.get(F.filter(components, lambda c: F.try_variant_get(c, "$.type", "string") == "body"),
+                 0)
+    params = F.try_variant_get(body, "$.parameters", "array<variant>")
+    return F.coalesce(F.transform(params, lambda x: F.try_variant_get(x, "$.text", "string")),
+                      F.array().cast("array<string>"))
+
+
 def failure_report(outcomes: DataFrame) -> DataFrame:
     """Failed attempts with a summary of the payload each carried."""
     failed = outcomes.filter(~F.col("ok")).distinct()
     p = F.expr(J.parsed_sql("payload"))
-    components = F.try_variant_get(p, "$.templateData.template.components", "array<variant>")
-    body = F.get(F.filter(components, lambda c: F.try_variant_get(c, "$.type", "string") == "body"),
-                 0)
-    params = F.try_variant_get(body, "$.parameters", "array<variant>")
-    texts = F.coalesce(F.transform(params, lambda x: F.try_variant_get(x, "$.text", "string")),
-                       F.array().cast("array<string>"))
+    texts = body_texts(p)
     return failed.select(
         "tenant_id", "message_id", "stage", "sent_at", "error",
         F.coalesce(F.try_variant_get(p, "$.templateData.template.name", "string"),

@@ -182,7 +182,64 @@ FROM d WHERE (tenant_id, message_id) IN (
   SELECT tenant_id, message_id FROM d GROUP BY 1, 2 HAVING count(*) = 1)
 """
 
+# The next outbox: failed, unfinished messages with a dialable phone, an
+# appointment still to come and no delivery that the flags miss are open again.
+RETRY_FAILED_MESSAGES_SQL = f"""
+WITH o AS ({INGEST_OUTBOX_SQL}), r AS (
+  SELECT tenant_id, message_id FROM o
+  WHERE has_error AND (sent_flag IS DISTINCT FROM 'S' OR reminded_flag IS DISTINCT FROM 'S')
+    AND length(rtrim(phone, ' ')) >= 10 AND length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 8
+    AND EXISTS (SELECT 1 FROM appointments a WHERE a.tenant_id = o.tenant_id
+                AND a.appointment_id = o.appointment_id AND a.appointment_ts >= DATE '2026-04-15')
+    AND NOT EXISTS (SELECT 1 FROM outcomes d WHERE d.tenant_id = o.tenant_id AND d.message_id = o.message_id
+                    AND d.ok AND ((d.stage = 'welcome' AND sent_flag IS DISTINCT FROM 'S')
+                                  OR (d.stage = 'reminder' AND reminded_flag IS DISTINCT FROM 'S'))))
+SELECT o.* REPLACE (has_error AND r.message_id IS NULL AS has_error), r.message_id IS NOT NULL AS retried
+FROM o LEFT JOIN r USING (tenant_id, message_id)
+"""
+
+# Messages whose appointment is over are archived, but for each tenant's newest one.
+ARCHIVE_OUTBOX_SQL = f"""
+WITH o AS ({INGEST_OUTBOX_SQL})
+SELECT tenant_id, message_id, appointment_id, last_day,
+       coalesce(last_day < DATE '2026-04-15', false)
+       AND message_id < max(message_id) OVER (PARTITION BY tenant_id) AS archived
+FROM o LEFT JOIN (SELECT tenant_id, appointment_id, CAST(max(appointment_ts) AS DATE) AS last_day
+                  FROM appointments GROUP BY 1, 2) USING (tenant_id, appointment_id)
+"""
+
+# Last delivered message of each appointment against the appointment's newest booking version.
+OUTDATED_NOTICES_SQL = f"""
+WITH sent AS (
+  SELECT tenant_id, message_id, stage, sent_at, payload, list_filter(
+    CAST(json_extract(payload, '$.templateData.template.components') AS JSON[]),
+    lambda c: json_extract_string(c, '$.type') = 'body')[1] AS body
+  FROM outcomes WHERE ok AND json_valid(payload)),
+told AS (
+  SELECT *, CAST(try_strptime(json_extract_string(body, '$.parameters[1].text'), '%d/%m/%Y') AS DATE) AS told_day,
+         split_part(json_extract_string(body, '$.parameters[2].text'), ' - ', 1) AS told_text FROM sent),
+last AS (
+  SELECT t.*, appointment_id FROM told t JOIN ({INGEST_OUTBOX_SQL}) o USING (tenant_id, message_id)
+  WHERE told_day IS NOT NULL QUALIFY row_number() OVER (
+    PARTITION BY tenant_id, appointment_id ORDER BY sent_at DESC, message_id DESC, stage DESC, payload DESC) = 1),
+now AS (
+  SELECT tenant_id, appointment_id, CAST(appointment_ts AS DATE) AS new_day, time_text FROM (
+    SELECT tenant_id, appointment_id, appointment_ts, time_text, changed_at, booking_id FROM bookings
+    UNION ALL SELECT tenant_id, appointment_id, appointment_ts, time_text, NULL, NULL FROM ({INGEST_APPOINTMENTS_SQL}))
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, appointment_id
+                             ORDER BY changed_at DESC NULLS LAST, booking_id DESC) = 1),
+both_times AS (
+  SELECT *, strftime(try_strptime(trim(told_text, ' '), ['%H:%M', '%H:%M:%S']), '%H:%M') AS told_time,
+         strftime(try_strptime(trim(time_text, ' '), ['%H:%M', '%H:%M:%S']), '%H:%M') AS new_time
+  FROM last JOIN now USING (tenant_id, appointment_id))
+SELECT tenant_id, appointment_id, message_id, stage, sent_at, told_day, new_day, told_time, new_time FROM both_times
+WHERE (told_day <> new_day OR coalesce(told_time <> new_time, false)) AND greatest(told_day, new_day) >= DATE '2026-04-15'
+"""
+
 ORACLE_SQL = {
+    "retry_failed_messages": RETRY_FAILED_MESSAGES_SQL,
+    "archive_outbox": ARCHIVE_OUTBOX_SQL,
+    "outdated_notices": OUTDATED_NOTICES_SQL,
     "ingest_appointments": INGEST_APPOINTMENTS_SQL,
     "ingest_outbox": INGEST_OUTBOX_SQL,
     "unnotified_late_bookings": UNNOTIFIED_LATE_BOOKINGS_SQL,

@@ -25,13 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet to the shared folder and read back.
+def written(df: DataFrame, path: str | None = None, split_by: str | None = None) -> DataFrame:
+    """``df`` written as Parquet to the new folder ``path``, by default one in the shared folder, and read back.
 
     Later steps then read the rows instead of computing them again, also
-    when an executor is lost.
+    when an executor is lost. With ``split_by``, the last column, each of its
+    values gets a folder of its own.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path = path or f"{shared_folder(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from agendaflow.plans import delivery_jobs, outbox_jobs
+from agendaflow.plans import delivery_jobs, outbox_jobs, upkeep_jobs
 from agendaflow.plans.oracle import ORACLE_SQL
 
 JOBS = {
@@ -22,6 +22,9 @@ JOBS = {
     "hidden_reminders": outbox_jobs.hidden_reminders,
     "ingest_appointments": outbox_jobs.ingest_appointments,
     "ingest_outbox": outbox_jobs.ingest_outbox,
+    "retry_failed_messages": upkeep_jobs.retry_failed_messages,
+    "archive_outbox": upkeep_jobs.archive_outbox,
+    "outdated_notices": upkeep_jobs.outdated_notices,
 }
 TABLES = ["appointments", "outbox", "appointment_status", "companies", "outcomes", "bookings",
           "raw_settings", "notices", "ticket_responses", "settings_requests", "change_log_lines"]
@@ -52,6 +55,6 @@ def test_job_matches_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     if not os.path.exists(folder):
         pytest.skip(f"{folder} missing")
-    got = sorted(tuple(_norm(x) for x in r) for r in JOBS[name](spark, folder).collect())
-    want = sorted(tuple(_norm(x) for x in r) for r in _duck(folder, ORACLE_SQL[name]))
+    got = sorted((tuple(_norm(x) for x in r) for r in JOBS[name](spark, folder).collect()), key=repr)
+    want = sorted((tuple(_norm(x) for x in r) for r in _duck(folder, ORACLE_SQL[name])), key=repr)
     assert got == want
