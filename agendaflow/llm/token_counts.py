@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agendaflow.sources.snapshots import written
+
 BLOCK_BYTES = 4 << 20
 
 
@@ -54,14 +56,17 @@ def document_lengths(files: DataFrame, end_id: int, token_bytes: int = 2, block_
                                              names=["path", "at", "size", "ends"])
 
     ranges = blocks(files, block_bytes - block_bytes % token_bytes)
-    ends = ranges.repartition("path", "at").mapInArrow(searched, "path string, at long, size long, ends array<long>")
+    ends = written(ranges.repartition("path", "at").mapInArrow(
+        searched, "path string, at long, size long, ends array<long>"))
     earlier = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("path").orderBy("at").rowsBetween(1, Window.unboundedFollowing)
-    stitched = ends.withColumns({
-        "before": F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1).cast("long")),
-        "number": F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0).cast("long")),
-        "last": F.count(F.lit(1)).over(later) == 0,
-    })
+    # One task goes over all blocks of a file, but only over a count and a position of each.
+    sums = ends.select("path", "at", F.array_max("ends").alias("newest"), F.size("ends").alias("closed"))
+    carried = sums.select(
+        "path", "at", F.coalesce(F.max("newest").over(earlier), F.lit(-1).cast("long")).alias("before"),
+        F.coalesce(F.sum("closed").over(earlier), F.lit(0).cast("long")).alias("number"),
+        (F.count(F.lit(1)).over(later) == 0).alias("last"))
+    stitched = ends.hint("merge").join(carried, ["path", "at"])
     stop = ((F.col("at") + F.col("size")) / token_bytes).cast("long")
     previous = F.concat(F.array("before"), F.col("ends"))
     open_end = F.when(F.col("last") & (F.element_at(previous, -1) + 1 < stop), F.array(stop)).otherwise(
