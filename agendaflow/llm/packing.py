@@ -54,7 +54,6 @@ class TokenBytes:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.folded = Tokenizer.from_file(path)
         self.folded.normalizer = None  # the costliest step, without effect on LETTERS in lower case
         vocabulary = self.tokenizer.get_vocab()
@@ -94,8 +93,12 @@ class TokenBytes:
 
 
 def _folded(text: str) -> str:
-    """Line ends as spaces and A-Z in lower case, unless a combining mark could join another letter then."""
-    if not COMBINING.search(text):
+    """Line ends as spaces and A-Z in lower case.
+
+    Case stays where a combining mark could join another letter then, or where
+    the text may name a special token: those are spelled in lower case only.
+    """
+    if "<|" not in text and not COMBINING.search(text):
         text = text.encode().lower().decode()
     return text.replace("\n", " ")
 

@@ -21,7 +21,6 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(odd_docs, no_docs, tokenize
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     expected = Counter()
     for r in odd_docs.collect():
         ids = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -43,7 +42,8 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(odd_docs, no_docs, tokenize
 
 
 @pytest.mark.parametrize("text", [
-    "Don't stop... it's 5's <|endoftext|>", "á H̱ b", "\x1c x\xa0y 　 Ünï", "x\x01y \x01", "A.b,,c!! d&&& É.", " "])
+    "Don't stop... it's 5's <|endoftext|>", "á H̱ b", "\x1c x\xa0y 　 Ünï", "x\x01y \x01", "A.b,,c!! d&&& É.", " ",
+    "End<|endoftext|>Next <|ENDOFTEXT|> <|startoftext|>A"])
 def test_ids_equal_the_tokenizers_own(text, tokenizer_path):
     tokens = packing.TokenBytes(tokenizer_path)
     expected = np.array(tokens.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
