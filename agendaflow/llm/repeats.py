@@ -160,10 +160,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         *PATH, "first.doc_id", "first.start"))
     branching = compact.groupBy("anchor").count().filter("count > 1").select("anchor")
     edges = written(_opened(docs, compact.join(branching, "anchor", "left_semi"), window))
-    sources = edges.groupBy("edge_a", "edge_b").agg(F.min("doc_id").alias("source"), F.count(F.lit(1)).alias("paths"))
-    # Edges that only one path has go with that path's own smallest document.
-    sourced = edges.join(sources.filter("paths > 1"), ["edge_a", "edge_b"]).filter("source < doc_id").groupBy(
-        *PATH).agg(F.collect_list(F.struct("number", "source")).alias("earlier"))
+    # Edges that only one path has go with that path's own smallest document. The others are written, so that
+    # Spark knows their size: it broadcasts a few, and splits the paths of a very common edge when there are many.
+    sources = written(edges.groupBy("edge_a", "edge_b").agg(
+        F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).filter("source < last").drop("last"))
+    sourced = edges.join(sources, ["edge_a", "edge_b"]).filter("source < doc_id").groupBy(*PATH).agg(
+        F.collect_list(F.struct("number", "source")).alias("earlier"))
     known = compact.select(*PATH, F.col("doc_id").alias("first_doc")).join(sourced, PATH, "left")
     spans = every.join(known, PATH).filter((F.col("first_doc") < F.col("doc_id")) | F.col("earlier").isNotNull())
     return spans.select("doc_id", "start", "edges", "hash_a", F.when(
