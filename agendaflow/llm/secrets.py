@@ -101,11 +101,15 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(kinds, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _number(spans: str, kind: str) -> Column:
+    """How many findings are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in each row of a folder's ``documents`` table."""
     versions = spark.read.parquet(f"{source_dir}/documents.parquet").select(F.col("doc_id").alias("path"), "text")
     report = reported(versions, written(scanned(versions)))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(KINDS)]
+    counts = [_number("spans", kind).alias(f"n_{kind}") for kind in KINDS]
     return report.select(F.col("path").alias("doc_id"), *counts, F.sha2(_listed(F.col("spans")), 256).alias(
         "base_sha256"), _listed(F.col("spans")).alias("spans"))
